@@ -38,7 +38,7 @@ def parse_day(text) -> Column:
     a bar to another day.
     """
     head = F.substring(col_(text), 1, 10)
-    return F.when(head.rlike(ISO_DAY_PATTERN), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(ISO_DAY_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def truncate_to_long(d) -> Column:
