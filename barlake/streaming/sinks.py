@@ -1,0 +1,78 @@
+"""Idempotent micro-batch sinks for ``foreachBatch``.
+
+Each epoch writes its own folder ``epoch=<id>`` and a commit marker last.
+A retried or replayed epoch whose marker exists is skipped, so restarts
+never repeat rows; a half-written epoch (no marker) is ignored by readers
+and rewritten under a fresh attempt folder.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def committed_epoch(spark: SparkSession, root: str, epoch: int) -> bool:
+    return _exists(spark, os.path.join(root, f"epoch={epoch:012d}", MARKER))
+
+
+def write_epoch(spark: SparkSession, df: DataFrame, root: str, epoch: int, name: str = "data") -> None:
+    """Write one epoch's rows; the marker is written after the data."""
+    folder = os.path.join(root, f"epoch={epoch:012d}")
+    if _exists(spark, os.path.join(folder, MARKER)):
+        return
+    df.write.mode("errorifexists").parquet(os.path.join(folder, f"{name}-{uuid.uuid4().hex[:8]}"))
+
+
+def commit_epoch(spark: SparkSession, root: str, epoch: int) -> None:
+    _touch(spark, os.path.join(root, f"epoch={epoch:012d}", MARKER))
+
+
+def committed_folders(spark: SparkSession, root: str, name: str = "data") -> list:
+    """Data folders of committed epochs, oldest first."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        ep = st.getPath()
+        if not ep.getName().startswith("epoch=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(ep, MARKER)):
+            continue
+        for child in fs.listStatus(ep):
+            if child.getPath().getName().startswith(name + "-"):
+                out.append((ep.getName(), child.getPath().toString()))
+    return out
+
+
+def read_committed(spark: SparkSession, root: str, schema: str, name: str = "data") -> DataFrame:
+    """All committed rows, with the epoch folder name as ``_epoch``."""
+    from pyspark.sql import functions as F
+
+    folders = committed_folders(spark, root, name)
+    if not folders:
+        return spark.createDataFrame([], schema).withColumn("_epoch", F.lit(None).cast("string"))
+    parts = [spark.read.schema(schema).parquet(path).withColumn("_epoch", F.lit(ep)) for ep, path in folders]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
