@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barlake.operators.bars import series_window
 
-_RUNNING = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _running() -> Window:
+    return series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def daily_return(close: str = "close") -> F.Column:
@@ -38,7 +39,7 @@ def log2_returns(bars: DataFrame) -> DataFrame:
 def cumulative_return(bars: DataFrame) -> DataFrame:
     """Daily return and running compounded return, first bar dropped."""
     with_r = bars.select("ticker", "trade_date", "close", daily_return().alias("daily_return"))
-    growth = F.product(F.lit(1.0) + F.col("daily_return")).over(_RUNNING)
+    growth = F.product(F.lit(1.0) + F.col("daily_return")).over(_running())
     return with_r.select(
         "ticker", "trade_date", "close", "daily_return", (growth - F.lit(1.0)).alias("cumulative_return")
     ).filter(F.col("daily_return").isNotNull())
@@ -46,7 +47,7 @@ def cumulative_return(bars: DataFrame) -> DataFrame:
 
 def return_since_start(bars: DataFrame) -> DataFrame:
     """Percent change of each close from the first close of its series."""
-    first = F.first("close").over(_RUNNING)
+    first = F.first("close").over(_running())
     return bars.select(
         "ticker", "trade_date", "close",
         ((F.col("close") / first - F.lit(1.0)) * 100.0).alias("pct_since_start"),
@@ -58,7 +59,7 @@ def investment_value_series(bars: DataFrame, start: str = "2020-01-01") -> DataF
     ln(1 + r), with the first kept bar worth 1."""
     kept = bars.filter(F.col("trade_date") >= F.lit(start).cast("date"))
     with_r = kept.select("ticker", "trade_date", "close", daily_return().alias("daily_return"))
-    value = F.exp(F.sum(F.log1p(F.coalesce(F.col("daily_return"), F.lit(0.0)))).over(_RUNNING))
+    value = F.exp(F.sum(F.log1p(F.coalesce(F.col("daily_return"), F.lit(0.0)))).over(_running()))
     return with_r.select("*", value.alias("investment_value"))
 
 
@@ -67,9 +68,9 @@ def investment_growth(bars: DataFrame, names: DataFrame | None = None, start: st
     annualised return and volatility, total return, range and drawdown."""
     kept = bars.filter(F.col("trade_date") >= F.lit(start).cast("date"))
     r = kept.select("ticker", "trade_date", daily_return().alias("r"))
-    value = F.coalesce(F.product(F.lit(1.0) + F.col("r")).over(_RUNNING), F.lit(1.0))
+    value = F.coalesce(F.product(F.lit(1.0) + F.col("r")).over(_running()), F.lit(1.0))
     valued = r.select("*", value.alias("value"))
-    peak = F.max("value").over(_RUNNING)
+    peak = F.max("value").over(_running())
     valued = valued.select("*", (F.lit(1.0) - F.col("value") / peak).alias("dd"))
     g = valued.groupBy("ticker").agg(
         F.min("trade_date").alias("start_date"),

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from barlake.operators.bars import series_window
 from barlake.operators.ranking import top_k
 
-_EPOCH = F.lit("1970-01-01").cast("date")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def _day(c: str = "trade_date") -> F.Column:
-    return F.datediff(F.col(c), _EPOCH)
+    return F.datediff(F.col(c), _epoch())
 
 
 def highest_first(value: str, date: str = "trade_date") -> F.Column:
