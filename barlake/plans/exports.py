@@ -222,3 +222,14 @@ def run_saved_query(spark: SparkSession, base: str, query: str = DEFAULT_SQL,
     out = os.path.join(root, "result")
     result.write.option("header", True).option("compression", "gzip").csv(out)
     return spark.read.option("header", True).schema(result.schema).csv(out)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+FORMAT_DATES_SQL = """
+SELECT DISTINCT trade_date, strftime(trade_date, '%Y-%m-%d') AS iso,
+       CAST(month(trade_date) AS VARCHAR) || '/' || CAST(day(trade_date) AS VARCHAR) || '/'
+         || CAST(year(trade_date) AS VARCHAR) AS us,
+       strftime(trade_date, '%Y%m%d') AS compact, date_trunc('month', trade_date)::DATE AS month_start
+FROM daily_bars WHERE trade_date IS NOT NULL
+"""

@@ -49,3 +49,21 @@ def regression_losses(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_entropy_loss(spark: SparkSession, base: str) -> DataFrame:
     return FC.cross_entropy_loss(T.read_table(spark, base, "predictions"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+REGRESSION_LOSSES_SQL = """
+SELECT model, split, count(*) AS n, avg(abs(predicted - actual)) AS mae,
+       avg((predicted - actual) * (predicted - actual)) AS mse
+FROM predictions WHERE predicted IS NOT NULL AND actual IS NOT NULL GROUP BY model, split
+"""
+
+CROSS_ENTROPY_LOSS_SQL = """
+WITH p AS (
+  SELECT model, split, class_probs[true_class + 1] / list_sum(class_probs) AS p FROM predictions
+  WHERE class_probs IS NOT NULL AND list_sum(class_probs) > 0 AND true_class >= 0
+    AND true_class < len(class_probs))
+SELECT model, split, count(*) AS n, avg(-ln(least(greatest(p, 1e-7), 1 - 1e-7))) AS loss FROM p
+GROUP BY model, split
+"""

@@ -216,3 +216,181 @@ def dedup_keep_first(spark: SparkSession, base: str) -> DataFrame:
     after = kept.count()
     print(f"dedup_keep_first: {before} rows before, {after} after")
     return kept
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each constant states in SQL what the job above returns, over views named
+# like the stored tables; tests compare the job with it.
+
+LATEST_BARS_SQL = """
+raw AS (
+  SELECT ticker, trade_date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, loaded_at
+  FROM daily_bars WHERE ticker IS NOT NULL),
+bars AS (
+  SELECT ticker, trade_date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC,
+      close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+      low DESC NULLS LAST) AS rn FROM raw) WHERE rn = 1),
+series AS (SELECT * FROM bars WHERE close > 0)"""
+
+INVESTMENT_GROWTH_SQL = f"""
+WITH {LATEST_BARS_SQL},
+kept AS (SELECT * FROM series WHERE trade_date >= DATE '2020-01-01'),
+r AS (SELECT ticker, trade_date,
+        close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r FROM kept),
+v AS (SELECT *, exp(sum(ln(1 + coalesce(r, 0))) OVER (PARTITION BY ticker ORDER BY trade_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS value FROM r),
+d AS (SELECT *, 1 - value / max(value) OVER (PARTITION BY ticker ORDER BY trade_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dd FROM v),
+names AS (SELECT symbol AS ticker, min(long_name) AS company_name FROM symbols GROUP BY symbol)
+SELECT d.ticker, any_value(n.company_name) AS company_name, min(trade_date) AS start_date,
+       max(trade_date) AS end_date, arg_max(value, trade_date) AS final_value, min(value) AS min_value,
+       max(value) AS max_value, avg(r) * 252 * 100 AS annualized_return_pct,
+       stddev_samp(r) * sqrt(252) * 100 AS annualized_volatility_pct,
+       (arg_max(value, trade_date) - 1) * 100 AS total_return_pct,
+       (max(value) / min(value) - 1) * 100 AS range_pct, max(dd) * 100 AS max_drawdown_pct
+FROM d LEFT JOIN names n USING (ticker) GROUP BY d.ticker
+"""
+
+LOG2_RETURNS_SQL = f"""
+WITH {LATEST_BARS_SQL},
+x AS (SELECT trade_date, ticker, open, close, log2(close) AS log_close,
+        log2(close) - log2(lag(close) OVER (PARTITION BY ticker ORDER BY trade_date)) AS log_diff,
+        row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS t FROM series)
+SELECT trade_date, ticker, open, close, log_close, log_diff FROM x WHERE t > 1
+"""
+
+RETURN_SINCE_START_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, trade_date, close,
+       (close / first_value(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1) * 100 AS pct_since_start
+FROM series
+"""
+
+MIN_MAX_WITH_DATES_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, max(close) AS max_close, arg_min(trade_date, (-close, trade_date)) AS max_date,
+       min(close) AS min_close, arg_min(trade_date, (close, trade_date)) AS min_date
+FROM series GROUP BY ticker
+"""
+
+MONTHLY_EXTREMES_SQL = f"""
+WITH {LATEST_BARS_SQL},
+m AS (SELECT *, date_trunc('month', trade_date)::DATE AS month FROM series)
+SELECT ticker, month, 'High' AS extreme, arg_min(trade_date, (-close, trade_date)) AS trade_date,
+       max(close) AS close FROM m GROUP BY ticker, month
+UNION ALL
+SELECT ticker, month, 'Low', arg_min(trade_date, (close, trade_date)), min(close) FROM m GROUP BY ticker, month
+"""
+
+TICKER_PERFORMANCE_SQL = f"""
+WITH {LATEST_BARS_SQL},
+g AS (SELECT ticker, min(close) AS min_close, max(close) AS max_close, avg(close) AS mean_close,
+        count(DISTINCT trade_date) AS days_traded FROM series GROUP BY ticker)
+SELECT CAST(row_number() OVER (ORDER BY mean_close DESC, ticker) AS INTEGER) AS rank, * FROM g
+ORDER BY mean_close DESC, ticker LIMIT 15
+"""
+
+ROW_COUNTS_PER_TICKER_SQL = """
+SELECT ticker, count(*) AS rows, count(DISTINCT trade_date) AS distinct_dates, min(trade_date) AS first_date,
+       max(trade_date) AS last_date FROM daily_bars GROUP BY ticker
+"""
+
+SECTOR_DISTRIBUTION_SQL = """
+SELECT sector, count(DISTINCT symbol) AS symbols, count(*) AS listings FROM symbols
+WHERE sector IS NOT NULL GROUP BY sector
+"""
+
+DATE_BOUNDS_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT min(trade_date) AS first_date, max(trade_date) AS last_date,
+       (SELECT count(DISTINCT ticker) FROM bars WHERE trade_date = (SELECT max(trade_date) FROM bars))
+         AS tickers_on_last_date
+FROM bars
+"""
+
+SECTOR_COVERAGE_SQL = f"""
+WITH {LATEST_BARS_SQL},
+pairs AS (SELECT DISTINCT symbol, sector FROM symbols WHERE sector IS NOT NULL)
+SELECT p.sector, count(DISTINCT p.symbol) AS symbols, count(b.ticker) AS bar_rows,
+       min(b.trade_date) AS first_date, max(b.trade_date) AS last_date
+FROM pairs p LEFT JOIN bars b ON b.ticker = p.symbol GROUP BY p.sector
+"""
+
+COUNTRY_COORDINATES_SQL = """
+SELECT s.country, c.latitude, c.longitude
+FROM (SELECT DISTINCT country FROM symbols WHERE country IS NOT NULL) s
+LEFT JOIN countries c ON c.country = s.country
+"""
+
+SYMBOLS_BY_COUNTRY_SQL = """
+SELECT DISTINCT symbol, long_name, country FROM symbols
+WHERE country IS NULL OR country NOT IN ('United States', 'Japan', 'Brazil')
+"""
+
+LATEST_PRICES_SQL = f"""
+WITH {LATEST_BARS_SQL},
+w AS (SELECT ticker, trade_date, close, volume FROM bars
+      WHERE trade_date <= (SELECT max(trade_date) FROM bars)
+        AND trade_date >= (SELECT max(trade_date) FROM bars) - INTERVAL 6 DAY)
+SELECT CAST(row_number() OVER (ORDER BY trade_date DESC, ticker) AS INTEGER) AS rank, ticker, trade_date,
+       close, volume FROM w ORDER BY trade_date DESC, ticker LIMIT 20
+"""
+
+TOP_GAINERS_SQL = f"""
+WITH {LATEST_BARS_SQL},
+g AS (SELECT ticker, arg_min(close, trade_date) AS first_close, arg_max(close, trade_date) AS last_close
+      FROM series GROUP BY ticker)
+SELECT CAST(row_number() OVER (ORDER BY last_close / first_close - 1 DESC, ticker) AS INTEGER) AS rank, ticker,
+       first_close, last_close, last_close / first_close - 1 AS gain
+FROM g ORDER BY gain DESC, ticker LIMIT 10
+"""
+
+PEAK_BY_PERIOD_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, date_trunc('year', trade_date)::DATE AS period_start, max(close) AS peak_value,
+       arg_min(trade_date, (-close, trade_date)) AS peak_date
+FROM bars WHERE close IS NOT NULL GROUP BY ticker, date_trunc('year', trade_date)
+"""
+
+DEDUP_KEEP_FIRST_SQL = """
+WITH raw AS (
+  SELECT ticker, trade_date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume,
+         CASE WHEN isnan(dividends) THEN NULL ELSE dividends END AS dividends,
+         CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END AS stock_splits,
+         CASE WHEN isnan(capital_gains) THEN NULL ELSE capital_gains END AS capital_gains,
+         source_file, loaded_at
+  FROM daily_bars WHERE ticker IS NOT NULL)
+SELECT ticker, trade_date, open, high, low, close, volume, dividends, stock_splits, capital_gains, source_file,
+       loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at, close NULLS FIRST,
+    volume NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST) AS rn FROM raw) WHERE rn = 1
+"""
+
+NORMALIZE_BY_MEAN_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, trade_date, close,
+       close - avg(close) OVER (PARTITION BY ticker) + (SELECT avg(close) FROM series) AS normalized_close
+FROM series
+"""
+
+LARGE_MOVES_SQL = f"""
+WITH {LATEST_BARS_SQL},
+r AS (SELECT ticker, trade_date, close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r
+      FROM series),
+w AS (SELECT ticker, arg_min(trade_date, (r, trade_date)) AS worst_date FROM r WHERE r IS NOT NULL
+      GROUP BY ticker)
+SELECT r.ticker, r.trade_date, r.r AS daily_return,
+       (r.trade_date = w.worst_date AND r.r < 0) AS worst_drop
+FROM r JOIN w USING (ticker) WHERE abs(r.r) > 0.05
+"""

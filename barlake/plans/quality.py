@@ -127,3 +127,35 @@ def worst_tickers(spark: SparkSession, base: str, metric: str = "flat_pct") -> D
     else:
         raise ValueError(f"unknown metric {metric!r}")
     return top_k(values, [F.desc("value"), F.asc("ticker")], 10).select("rank", "ticker", "value")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+DETECT_FLAT_BARS_SQL = """
+WITH raw AS (
+  SELECT ticker, trade_date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, loaded_at
+  FROM daily_bars WHERE ticker IS NOT NULL),
+bars AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC,
+      close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+      low DESC NULLS LAST) AS rn FROM raw) WHERE rn = 1
+    AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL)
+SELECT ticker, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS bars,
+       count(*) FILTER (WHERE open = high AND high = low AND low = close) AS flat_bars,
+       100.0 * count(*) FILTER (WHERE open = high AND high = low AND low = close) / count(*) AS flat_pct,
+       100.0 * count(*) FILTER (WHERE open = high AND high = low AND low = close) / count(*) > 90 AS flagged
+FROM bars GROUP BY ticker, year(trade_date)
+"""
+
+PARTITION_PROFILE_SQL = """
+SELECT CASE WHEN regexp_extract(file_path, '^(.*)/[^/]*$', 1) LIKE '%run=%'
+            THEN regexp_extract(regexp_extract(file_path, '^(.*)/[^/]*$', 1), 'run=([^/]*)', 1) END AS run,
+       count(DISTINCT file_path) AS files, count(*) AS rows
+FROM landed_lines GROUP BY 1
+"""
