@@ -11,6 +11,8 @@ keeps line numbers without any cross-file ordering.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,20 +36,27 @@ def read_landing_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
     """Read every CSV under ``root`` as numbered lines (the landed-lines shape).
 
     ``file_path`` is relative to ``root``; a file without content gives one
-    row with line number 0 and a NULL line.
+    row with line number 0 and a NULL line.  Files are read whole with the
+    ``binaryFile`` source (one row per file, empty files included).
     """
     files = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-        .option("wholetext", "true").text(root)
-        .select("value", F.col("_metadata.file_path").alias("abs_path"),
-                F.col("_metadata.file_modification_time").alias("landed_at"))
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+        .load(root).select("path", "modificationTime", "content")
     )
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("abs_path"), r"^file:", "")
-    rel = F.when(F.instr(rel, prefix) > 0, F.substring(rel, F.instr(rel, prefix) + len(prefix), 1 << 30)).otherwise(rel)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = F.when(F.col("value") == "", F.array(F.lit(None).cast("string"))).otherwise(F.split(body, "\n", -1))
-    out = files.select(rel.alias("file_path"), "landed_at", F.posexplode(lines).alias("pos", "line"))
+    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
+    prefix = os.path.abspath(root).rstrip("/") + "/"
+    rel = F.when(F.instr(path, prefix) > 0, F.substring(path, F.instr(path, prefix) + len(prefix), 1 << 30)) \
+        .otherwise(path)
+    text = F.decode(F.col("content"), "UTF-8")
+    body = F.regexp_replace(text, r"\n$", "")
+    lines = F.when(F.length(text) == 0, F.array(F.lit(None).cast("string"))).otherwise(F.split(body, "\n", -1))
+    out = files.select(rel.alias("file_path"), F.col("modificationTime").alias("landed_at"),
+                       F.posexplode(lines).alias("pos", "line"))
+    empty = empty_files(spark, root, glob)
+    if empty:
+        out = out.unionByName(spark.createDataFrame(
+            [(p[len(prefix):] if p.startswith(prefix) else p, t, 0, None) for p, t in empty],
+            "file_path string, landed_at timestamp, pos int, line string"))
     return out.select(
         "file_path",
         F.when(F.col("line").isNull(), F.lit(0)).otherwise(F.col("pos") + 1).cast("int").alias("line_no"),
@@ -55,6 +64,26 @@ def read_landing_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
     )
 
 
+def empty_files(spark: SparkSession, root: str, glob: str) -> list:
+    """(path, modification time) of zero-length files, which file sources
+    skip; found from the file listing, so no content reaches the driver."""
+    import datetime as _dt
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if st.getLen() == 0 and fnmatch.fnmatch(name, glob):
+            path = str(st.getPath().toUri().getPath())
+            out.append((path, _dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, _dt.timezone.utc)))
+    return out
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file with a header: its names and stem."""
     h = lines.filter((F.col("line_no") == 1) & F.col("line").isNotNull())
