@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from barlake.report import report
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import forecast as FC
@@ -35,7 +36,7 @@ def fit_predict(spark: SparkSession, base: str) -> DataFrame:
     MAE and MSE per split."""
     preds = FC.fit_predict(_split_rows(spark, base))
     for r in FC.split_losses(preds).orderBy("split").collect():
-        print(f"fit_predict: {r['split']}: n={r['n']} mae={r['mae']:.6f} mse={r['mse']:.6f}")
+        report(f"fit_predict: {r['split']}: n={r['n']} mae={r['mae']:.6f} mse={r['mse']:.6f}")
     return preds
 
 

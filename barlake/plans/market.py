@@ -3,6 +3,7 @@ and lookups.  Each job reads the stored tables under ``base``."""
 
 from __future__ import annotations
 
+from barlake.report import report
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,7 +215,7 @@ def dedup_keep_first(spark: SparkSession, base: str) -> DataFrame:
     kept = B.first_loaded_bars(raw)
     before = raw.filter(F.col("ticker").isNotNull()).count()
     after = kept.count()
-    print(f"dedup_keep_first: {before} rows before, {after} after")
+    report(f"dedup_keep_first: {before} rows before, {after} after")
     return kept
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from barlake.report import report
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def ingest_landed_files(spark: SparkSession, base: str, table: str | None = "lan
     rej = publish_table(spark, rejects, f"{table}_rejects")
     files = lines.select("file_path").distinct().count()
     bad = rej.count()
-    print(f"ingest_landed_files: {files - bad} valid files, {bad} invalid files, {written.count()} rows")
+    report(f"ingest_landed_files: {files - bad} valid files, {bad} invalid files, {written.count()} rows")
     return written
 
 
@@ -94,7 +95,7 @@ def detect_flat_bars(spark: SparkSession, base: str) -> DataFrame:
     flat = Q.detect_flat_bars(B.latest_bars(T.daily_bars(spark, base)))
     worst = top_k(Q.flat_share(B.latest_bars(T.daily_bars(spark, base))), [F.desc("value"), F.asc("ticker")], 10)
     for r in worst.collect():
-        print(f"detect_flat_bars: #{r['rank']} {r['ticker']} {r['value']:.2f}% flat")
+        report(f"detect_flat_bars: #{r['rank']} {r['ticker']} {r['value']:.2f}% flat")
     return flat
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from barlake.report import report
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +104,7 @@ def spot_price_stream(spark: SparkSession, base: str, sink: str | None = None,
     sink, checkpoint = _dirs(spark, "spot_prices", sink, checkpoint)
     start_spot_price_stream(spark, base, sink, checkpoint, trigger=None)
     rejects = read_committed(spark, sink, REJECT_SCHEMA, "rejects").count()
-    print(f"spot_price_stream: {rejects} unparsable messages")
+    report(f"spot_price_stream: {rejects} unparsable messages")
     return read_spot_prices(spark, sink)
 
 
