@@ -87,26 +87,32 @@ def last_segment(url) -> Column:
     return F.regexp_extract(col_(url), r"([^/]*)$", 1)
 
 
+def _humanize_values(totals):
+    def one(t):
+        if t is None:
+            return None
+        t = int(t)
+        if t >= 1_000_000:
+            return f"{t / 1_000_000:.1f}M"
+        if t >= 1_000:
+            return f"{t / 1_000:.1f}K"
+        return str(t)
+
+    return totals.map(lambda t: None if t is None or t != t else one(t))
+
+
 def humanize_number(total) -> Column:
-    """1.2M, 3.4K or the plain integer, one decimal with ties to even.
+    """1.2M, 3.4K or the plain integer.
 
-    The decimal is chosen with exact integer arithmetic: q = total / unit in
-    tenths, rounded half-even on the exact quotient.
+    The one decimal is the nearest to the exact binary quotient with ties to
+    even (1,250,000 gives 1.2M, 1,050,000 gives 1.1M).  Java's formatter
+    rounds half-up on decimal digits instead, so this small formatter runs
+    as an Arrow-batched pandas function; it sees one value per ticker.
     """
-    t = col_(total).cast("bigint")
-
-    def tenths(unit: int) -> Column:
-        # exact half-even rounding of t*10/unit using decimals
-        q = F.bround((t.cast("decimal(38,0)") * F.lit(10)) / F.lit(unit), 0).cast("bigint")
-        whole = (q / 10).cast("bigint")
-        frac = q % 10
-        return F.concat(whole.cast("string"), F.lit("."), frac.cast("string"))
-
-    return (
-        F.when(t >= 1_000_000, F.concat(tenths(1_000_000), F.lit("M")))
-        .when(t >= 1_000, F.concat(tenths(1_000), F.lit("K")))
-        .otherwise(t.cast("string"))
-    )
+    from pyspark.sql.functions import pandas_udf
+
+    fmt = pandas_udf(_humanize_values, "string")
+    return fmt(col_(total).cast("bigint"))
 
 
 def safe_ratio(num, den) -> Column:

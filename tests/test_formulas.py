@@ -127,14 +127,15 @@ def test_scalars(spark):
         [("AAPLAAPL", "landing/run=2025-01-01/%5EHSI.csv", "2025-01-02 00:00:00+09:00", 1250000),
          ("Select ABCD", "landing/run=2025-01-01/%255EAEX.csv", "2025-13-02", 1350000),
          ("ABAC", "landing/run=2025-01-01/BRK.B.csv", "nan", 999),
-         ("", "x/A.csv.csv", "", 1000)],
+         ("", "x/A.csv.csv", "", 1000),
+         ("Q", "x/Q.csv", "2025-02-30", 1050000)],
         "s string, p string, d string, v bigint")
     out = df.select(S.clean_symbol("s").alias("c"), S.file_stem("p").alias("stem"), S.parse_day("d").alias("day"),
                     S.humanize_number("v").alias("h")).collect()
-    assert [r.c for r in out] == ["AAPL", "ABCD", "ABAC", ""]
-    assert [r.stem for r in out] == ["^HSI", "%5EAEX", "BRK.B", "A.csv"]
-    assert [r.day for r in out] == [dt.date(2025, 1, 2), None, None, None]
-    assert [r.h for r in out] == ["1.2M", "1.4M", "999", "1.0K"]
+    assert [r.c for r in out] == ["AAPL", "ABCD", "ABAC", "", "Q"]
+    assert [r.stem for r in out] == ["^HSI", "%5EAEX", "BRK.B", "A.csv", "Q"]
+    assert [r.day for r in out] == [dt.date(2025, 1, 2), None, None, None, None]
+    assert [r.h for r in out] == ["1.2M", "1.4M", "999", "1.0K", "1.1M"]
 
 
 def test_decimal_text(spark):
