@@ -84,3 +84,10 @@ def contact_emails(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_pages_base64(spark: SparkSession, base: str) -> DataFrame:
     return N.encode_base64(_pages(spark, base))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+ENCODE_PAGES_BASE64_SQL = """
+SELECT page_id, to_base64(encode(html)) AS encoded FROM web_pages WHERE html IS NOT NULL
+"""

@@ -395,3 +395,86 @@ SELECT r.ticker, r.trade_date, r.r AS daily_return,
        (r.trade_date = w.worst_date AND r.r < 0) AS worst_drop
 FROM r JOIN w USING (ticker) WHERE abs(r.r) > 0.05
 """
+
+CUMULATIVE_RETURN_SQL = f"""
+WITH {LATEST_BARS_SQL},
+r AS (SELECT ticker, trade_date, close,
+        close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS daily_return FROM series)
+SELECT ticker, trade_date, close, daily_return,
+       exp(sum(ln(1 + daily_return)) OVER (PARTITION BY ticker ORDER BY trade_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS cumulative_return
+FROM r QUALIFY daily_return IS NOT NULL
+"""
+
+INVESTMENT_VALUE_SERIES_SQL = f"""
+WITH {LATEST_BARS_SQL},
+k AS (SELECT * FROM series WHERE trade_date >= DATE '2020-01-01'),
+r AS (SELECT ticker, trade_date, close,
+        close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS daily_return FROM k)
+SELECT ticker, trade_date, close, daily_return,
+       exp(sum(ln(1 + coalesce(daily_return, 0))) OVER (PARTITION BY ticker ORDER BY trade_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS investment_value
+FROM r
+"""
+
+PRICE_STATISTICS_SQL = f"""
+WITH {LATEST_BARS_SQL},
+r AS (SELECT ticker, trade_date, close,
+        100 * (close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1) AS r_pct FROM series)
+SELECT ticker, count(*) AS bars, avg(close) AS mean_close, stddev_samp(r_pct) AS return_std_pct,
+       max(close) AS max_close, arg_min(trade_date, (-close, trade_date)) AS max_date,
+       min(close) AS min_close, arg_min(trade_date, (close, trade_date)) AS min_date
+FROM r GROUP BY ticker
+"""
+
+UNUSUAL_VOLUME_SQL = f"""
+WITH {LATEST_BARS_SQL},
+v AS (SELECT ticker, trade_date, volume, avg(volume) OVER (PARTITION BY ticker) AS mean_volume,
+        stddev_samp(volume) OVER (PARTITION BY ticker) AS std_volume FROM bars WHERE volume IS NOT NULL)
+SELECT *, (volume - mean_volume) / std_volume AS z_score FROM v
+WHERE std_volume > 0 AND volume > mean_volume + 2 * std_volume
+"""
+
+MOST_VOLATILE_SQL = f"""
+WITH {LATEST_BARS_SQL},
+r AS (SELECT ticker, close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r FROM series),
+g AS (SELECT ticker, count(r) AS returns, stddev_samp(r) AS volatility FROM r GROUP BY ticker
+      HAVING count(r) >= 2)
+SELECT CAST(row_number() OVER (ORDER BY volatility DESC, ticker) AS INTEGER) AS rank, ticker, returns, volatility
+FROM g
+"""
+
+ABOVE_MOVING_AVERAGE_SQL = f"""
+WITH {LATEST_BARS_SQL},
+k AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS k FROM series),
+g AS (SELECT ticker, count(*) AS n, max(trade_date) AS last_date, arg_max(close, trade_date) AS close,
+        avg(close) AS sma_n FROM k WHERE k <= 30 GROUP BY ticker)
+SELECT ticker, last_date, close, sma_n, close > sma_n AS above FROM g WHERE n = 30
+"""
+
+COMPARE_AVERAGES_SQL = f"""
+WITH {LATEST_BARS_SQL},
+sec AS (SELECT symbol AS ticker, min(sector) AS sector FROM symbols GROUP BY symbol)
+SELECT sec.sector, count(DISTINCT s.ticker) AS tickers, count(*) AS bars, avg(s.close) AS mean_close,
+       avg(s.volume) AS mean_volume
+FROM series s LEFT JOIN sec USING (ticker) GROUP BY sec.sector
+"""
+
+BARS_IN_MONTH_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, trade_date, open, high, low, close, volume FROM bars
+WHERE trade_date >= DATE '2025-10-01' AND trade_date < DATE '2025-11-01'
+"""
+
+BARS_FOR_SECTOR_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, trade_date, open, high, low, close, volume FROM bars
+WHERE ticker IN (SELECT symbol FROM symbols WHERE sector = 'Technology')
+"""
+
+TOP_DAYS_SQL = f"""
+WITH {LATEST_BARS_SQL},
+r AS (SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY volume DESC, trade_date, ticker)
+        AS INTEGER) AS rank, trade_date, CAST(volume AS DOUBLE) AS value FROM bars WHERE volume IS NOT NULL)
+SELECT * FROM r WHERE rank <= 5
+"""

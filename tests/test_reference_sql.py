@@ -2,10 +2,10 @@
 
 import pytest
 
-from barlake.plans import exports, forecast, market, quality
+from barlake.plans import exports, extract, forecast, market, quality
 from conftest import assert_same_rows, duckdb_rows
 
-TABLES = ("daily_bars", "symbols", "countries", "landed_lines", "predictions")
+TABLES = ("daily_bars", "symbols", "countries", "landed_lines", "predictions", "web_pages")
 
 CASES = [
     (market.investment_growth, market.INVESTMENT_GROWTH_SQL),
@@ -31,6 +31,17 @@ CASES = [
     (quality.detect_flat_bars, quality.DETECT_FLAT_BARS_SQL),
     (quality.partition_profile, quality.PARTITION_PROFILE_SQL),
     (exports.format_dates, exports.FORMAT_DATES_SQL),
+    (market.cumulative_return, market.CUMULATIVE_RETURN_SQL),
+    (market.investment_value_series, market.INVESTMENT_VALUE_SERIES_SQL),
+    (market.price_statistics, market.PRICE_STATISTICS_SQL),
+    (market.unusual_volume, market.UNUSUAL_VOLUME_SQL),
+    (market.most_volatile, market.MOST_VOLATILE_SQL),
+    (market.above_moving_average, market.ABOVE_MOVING_AVERAGE_SQL),
+    (market.compare_averages, market.COMPARE_AVERAGES_SQL),
+    (market.bars_in_month, market.BARS_IN_MONTH_SQL),
+    (market.bars_for_sector, market.BARS_FOR_SECTOR_SQL),
+    (market.top_days, market.TOP_DAYS_SQL),
+    (extract.encode_pages_base64, extract.ENCODE_PAGES_BASE64_SQL),
 ]
 
 
