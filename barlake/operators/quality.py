@@ -223,15 +223,15 @@ def ingest_landed_files(lines: DataFrame):
         F.when(F.size(missing_req) > 0, F.concat(F.lit("missing column "), F.element_at(missing_req, 1)))
         .alias("header_reason"),
     )
-    verdict = files.join(header_reason, "file_path", "left").join(first_line_reason, "file_path", "left")
+    outcome = files.join(header_reason, "file_path", "left").join(first_line_reason, "file_path", "left")
     has_header = files.join(hdr.select("file_path", F.lit(True).alias("hh")), "file_path", "left")
-    verdict = verdict.join(has_header.select("file_path", "hh"), "file_path", "left")
-    verdict = verdict.select(
+    outcome = outcome.join(has_header.select("file_path", "hh"), "file_path", "left")
+    outcome = outcome.select(
         "file_path", "stem",
         F.when(F.col("hh").isNull(), "no header")
         .otherwise(F.coalesce("header_reason", "line_reason")).alias("reason"),
     )
-    rejects = verdict.filter(F.col("reason").isNotNull())
+    rejects = outcome.filter(F.col("reason").isNotNull())
     accepted = kept.join(rejects.select("file_path"), "file_path", "left_anti")
     tick = field("Ticker")
 

@@ -168,3 +168,13 @@ def test_snapshot_reload_replaces(spark, sf001):
     items = spark.read.parquet(os.path.join(sf001, "work_items.parquet"))
     want = items.filter((F.col("status") == "Vencida") & F.col("platform").isNotNull()).count()
     assert snap.agg(F.sum("overdue_count")).first()[0] == want
+
+
+def test_sector_summary_covers_every_silver_row(spark, sf001):
+    from barlake.operators import bars as B
+    from barlake.sources import tables as T
+
+    summary = silver.sector_summary(spark, sf001, table=None)
+    rows = silver.enrich(silver.silver_rows(spark, sf001), B.ticker_sectors(T.symbols(spark, sf001)))
+    assert summary.agg(F.sum("rows")).first()[0] == rows.count()
+    assert summary.filter(F.col("sector").isNull()).count() <= 1
