@@ -44,7 +44,7 @@ def parse_day(text) -> Column:
 def truncate_to_long(d) -> Column:
     """Double to bigint, truncated toward zero; NULL when out of range."""
     d = col_(d)
-    return F.when(F.abs(d) < F.lit(9.2e18), d.try_cast("bigint"))
+    return F.when((d >= F.lit(-(2.0**63))) & (d < F.lit(2.0**63)), d.try_cast("bigint"))
 
 
 def file_name(path) -> Column:

@@ -36,25 +36,37 @@ def with_nan_as_null(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("ticker").isNotNull()).select(*cols)
 
 
-def _pick(raw: DataFrame, latest: bool) -> DataFrame:
-    rows = with_nan_as_null(raw)
-    order = ["loaded_at", "close", "volume", "open", "high", "low",
-             "dividends", "stock_splits", "capital_gains", "source_file"]
-    rest = [c for c in rows.columns if c not in order and c not in ("ticker", "trade_date")]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    agg = F.max(packed) if latest else F.min(packed)
-    picked = rows.groupBy("ticker", "trade_date").agg(agg.alias("_r"))
-    return picked.select("ticker", "trade_date", *[F.col(f"_r.{c}").alias(c) for c in order + rest])
-
-
-def latest_bars(raw: DataFrame, positive_close: bool = False) -> DataFrame:
+TIE_BREAKS = ("loaded_at", "close", "volume", "open", "high", "low")
+
+
+def _pick(raw: DataFrame, latest: bool, last: str | None = None) -> DataFrame:
+    """One copy per key, with all columns or the tie-breaks up to ``last``.
+
+    Structs compare field by field, so the leading tie-breaks alone pick the
+    same values for themselves, and the scan reads only those columns.
+    """
+    if last:
+        packed_cols = TIE_BREAKS[: TIE_BREAKS.index(last) + 1]
+        raw = raw.select("ticker", "trade_date", *packed_cols)
+    else:
+        order = [*TIE_BREAKS, "dividends", "stock_splits", "capital_gains", "source_file"]
+        packed_cols = order + [c for c in raw.columns if c not in order and c not in ("ticker", "trade_date")]
+    packed = F.struct(*[F.col(c) for c in packed_cols])
+    picked = with_nan_as_null(raw).groupBy("ticker", "trade_date").agg((F.max(packed) if latest else F.min(packed)).alias("_r"))
+    return picked.select("ticker", "trade_date", *[F.col(f"_r.{c}").alias(c) for c in packed_cols])
+
+
+def latest_bars(raw: DataFrame, positive_close: bool = False, last: str | None = None) -> DataFrame:
     """One row per (ticker, trade_date): the latest loaded copy.
 
     Ties on ``loaded_at`` go to the larger close, volume, open, high, low,
-    with NULL lowest.  With ``positive_close`` rows whose close is NULL or
-    not positive are dropped (the series used by return calculations).
+    with NULL lowest.  ``last`` names the last of these columns that a job
+    needs; without it all columns are kept.  With ``positive_close`` rows whose
+    close is NULL or not positive are dropped (the series used by returns).
     """
-    bars = _pick(raw, latest=True).select(*RAW_COLS)
+    bars = _pick(raw, latest=True, last=last)
+    if not last:
+        bars = bars.select(*RAW_COLS)
     if positive_close:
         bars = bars.filter(F.col("close") > 0)
     return bars
@@ -68,9 +80,9 @@ def first_loaded_bars(raw: DataFrame) -> DataFrame:
     return _pick(raw, latest=False).select(*RAW_COLS)
 
 
-def series(raw: DataFrame) -> DataFrame:
+def series(raw: DataFrame, last: str | None = None) -> DataFrame:
     """Bars of the return series: latest copies with a positive close."""
-    return latest_bars(raw, positive_close=True)
+    return latest_bars(raw, positive_close=True, last=last)
 
 
 def ohlcv(bars: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from barlake.operators.bars import BAR_COLS
 from barlake.operators.ranking import top_k
@@ -20,7 +21,8 @@ MAX_PREDICATES = 5
 
 
 def predicate(df: DataFrame, column: str, op: str, value=None) -> Column:
-    """One user predicate as a Column, the value cast to the column's type."""
+    """One user predicate as a Column, the value cast to the column's type; a
+    fraction compared with whole numbers stays a fraction."""
     if column not in df.columns:
         raise ValueError(f"unknown column {column!r}")
     op = op.upper().strip()
@@ -34,9 +36,11 @@ def predicate(df: DataFrame, column: str, op: str, value=None) -> Column:
         return c.isNotNull()
     if op == "LIKE":
         return c.like(str(value))
+    whole = isinstance(dtype, IntegralType)
+    typed = lambda v: F.lit(v).cast("double" if whole and float(v) != int(float(v)) else dtype)
     if op == "IN":
-        return c.isin([F.lit(v).cast(dtype) for v in value])
-    v = F.lit(value).cast(dtype)
+        return c.isin([typed(v) for v in value])
+    v = typed(value)
     return {"=": c == v, ">": c > v, "<": c < v, ">=": c >= v, "<=": c <= v, "!=": c != v}[op]
 
 

@@ -12,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.sinks.lake import materialize
+
 
 def global_row_number(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     """Row number 1..N over a total order, without a single-task window.
 
-    ``order`` must be a total order (end it with a unique key) so that the
-    numbering is deterministic under task retries.
+    ``order`` must be a total order (end it with a unique key).  The sorted rows
+    are stored with their task's number once: sorted again for each use, they
+    could be cut into tasks at other places.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = sorted_df.withColumn("_n", F.row_number().over(local))
+    placed = materialize(df.sparkSession, df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "ranked")
+    numbered = placed.withColumn("_n", F.row_number().over(local))
     sizes = numbered.groupBy("_pid").agg(F.max("_n").alias("_size"))
     offsets = sizes.select(
         "_pid",

@@ -171,7 +171,7 @@ def date_bucket(bounds=DATE_BOUNDS) -> F.Column:
 
 
 def split_by_date_ranges(spark: SparkSession, base: str, bounds=DATE_BOUNDS, path: str | None = None) -> DataFrame:
-    rows = log2_returns(series(spark, base)).select(date_bucket(bounds).alias("bucket"), "*")
+    rows = log2_returns(series(spark, base, "low")).select(date_bucket(bounds).alias("bucket"), "*")
     rows = rows.filter(F.col("bucket").isNotNull())
     path = path or fresh_dir(spark, "exports", "date_buckets")
     rows.write.mode("errorifexists").option("header", False).partitionBy("bucket").csv(path)
@@ -217,8 +217,8 @@ def run_saved_query(spark: SparkSession, base: str, query: str = DEFAULT_SQL,
     root = fresh_dir(spark, "saved_queries", "query")
     save_query(spark, query, os.path.join(root, "query"))
     register_tables(spark, base)
-    result = run_sql(spark, load_query(spark, os.path.join(root, "query")),
-                     args if args is not None else {"start": "2024-01-01"})
+    result = spark.sql(load_query(spark, os.path.join(root, "query")),
+                       args=args if args is not None else {"start": "2024-01-01"})
     out = os.path.join(root, "result")
     result.write.option("header", True).option("compression", "gzip").csv(out)
     return spark.read.option("header", True).schema(result.schema).csv(out)

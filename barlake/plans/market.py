@@ -24,18 +24,19 @@ def _raw(spark: SparkSession, base: str) -> DataFrame:
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
     """One row per ticker and date, latest load wins."""
-    return B.latest_bars(_raw(spark, base))
+    return B.latest_bars(_raw(spark, base), last="low")
 
 
-def series(spark: SparkSession, base: str) -> DataFrame:
-    """The return series: latest copies with a positive close."""
-    return B.series(_raw(spark, base))
+def series(spark: SparkSession, base: str, last: str = "close") -> DataFrame:
+    """The return series: latest copies with a positive close, with the price
+    columns up to ``last`` in the order of the tie-breaks."""
+    return B.series(_raw(spark, base), last)
 
 
 # ------------------------------------------------------------------ returns
 
 def log2_returns(spark: SparkSession, base: str) -> DataFrame:
-    return R.log2_returns(series(spark, base))
+    return R.log2_returns(series(spark, base, "low"))
 
 
 def cumulative_return(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +100,7 @@ def top_days(spark: SparkSession, base: str, metric: str = "volume", k: int = 5,
 
 
 def compare_averages(spark: SparkSession, base: str) -> DataFrame:
-    return Q.compare_averages(series(spark, base), B.ticker_sectors(T.symbols(spark, base)))
+    return Q.compare_averages(series(spark, base, "volume"), B.ticker_sectors(T.symbols(spark, base)))
 
 
 def top_gainers(spark: SparkSession, base: str, start: str | None = None, end: str | None = None,

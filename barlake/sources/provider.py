@@ -47,7 +47,7 @@ def _fetcher(provider: Callable):
                 try:
                     got = provider(ticker, None if pd.isna(start) else start, None if pd.isna(end) else end)
                 except Exception as e:
-                    parts.append(pd.DataFrame([{"ticker": ticker, "status": "failed", "error": str(e)[:500]}]))
+                    parts.append(pd.DataFrame([{"ticker": ticker, "status": "failed", "error": str(e)}]))
                     continue
                 if got is None or len(got) == 0:
                     parts.append(pd.DataFrame([{"ticker": ticker, "status": "empty", "error": None}]))

@@ -95,7 +95,7 @@ def _scan(table_name: str):
                     for i, row in enumerate(read_named_table(bytes(content), table_name), start=1):
                         out.append((path, i, row, None))
                 except Exception as e:
-                    out.append((path, None, None, f"{type(e).__name__}: {e}"[:500]))
+                    out.append((path, None, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(out, columns=["path", "row_no", "cells", "error"])
     return run
 

@@ -1,24 +1,24 @@
 """Spot-price streams: prices per message, running counts and minute bars.
 
-Redelivered messages repeat a row exactly (same ``msg_id`` and times), so
-``dropDuplicatesWithinWatermark`` on ``msg_id`` removes them while keeping
-state bounded by the watermark.  Minute bars use update mode with a long
-watermark on poll time, so messages that arrive hours late still update
-their bar, and the bar table keeps the newest version of each bar.
+All three read the same kind of message store.  A micro-batch is stored as one
+committed batch without the messages that earlier batches hold, so late,
+redelivered and replayed messages all count once, however late they come.
+Counts and bars are grouped reads of that store.
 """
 
 from __future__ import annotations
 
 import os
 
-from barlake.report import report
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.functions.scalars import parse_decimal
+from barlake.report import report
 from barlake.session import checkpoint_root, fresh_dir, run_id, use_utc
-from barlake.streaming.sinks import commit_epoch, committed_epoch, read_committed, write_epoch
+from barlake.sinks.commits import committed, read_batches, write_batch
+from barlake.sinks.lake import publish_table
 
 SPOT_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -31,31 +31,25 @@ SPOT_SCHEMA = T.StructType([
 PAYLOAD_SCHEMA = "data struct<amount string>"
 
 
-def spot_source(spark: SparkSession, folder: str, file_glob: str = "spot_messages.parquet",
-                max_files: int = 1) -> DataFrame:
-    """Stream of landed spot messages (Parquet files under ``folder``)."""
-    return (spark.readStream.schema(SPOT_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
-
-
-def spot_price(payload: str = "payload") -> F.Column:
-    """data.amount as a number; commas, missing amounts, error payloads and
-    broken JSON give NULL (``from_json`` rejects a truncated object)."""
-    amount = F.from_json(F.col(payload), PAYLOAD_SCHEMA)["data"]["amount"]
-    return parse_decimal(amount)
+def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = 64) -> DataFrame:
+    """Stream of a stored table, whether it is one Parquet file or a folder of
+    part files: as a pattern, its path matches either."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+            .parquet(os.path.join(folder, f"{table}.parque[t]")))
 
 
-def distinct_messages(stream: DataFrame, delay: str = "6 hours") -> DataFrame:
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
+ONE_OBJECT = r"^\s*\{[^{}]*(\{[^{}]*(\{[^{}]*\}[^{}]*)*\}[^{}]*)*\}\s*$"
+"""A single JSON object, two levels deep at most, with nothing after it."""
 
 
-def priced_messages(stream: DataFrame) -> DataFrame:
-    d = distinct_messages(stream)
-    return d.select("msg_id", "feed", "polled_at", "received_at", spot_price().alias("price"), "payload")
+def spot_price(payload: str = "payload") -> F.Column:
+    """data.amount as a number; commas, missing amounts, error payloads,
+    broken JSON and text after the closing brace give NULL."""
+    amount = F.from_json(F.col(payload), PAYLOAD_SCHEMA)["data"]["amount"]
+    return F.when(F.col(payload).rlike(ONE_OBJECT), parse_decimal(amount))
 
 
-PRICE_SCHEMA = "msg_id bigint, feed string, polled_at timestamp, received_at timestamp, price double"
-REJECT_SCHEMA = "msg_id bigint, feed string, payload string"
+MESSAGE_SCHEMA = "msg_id bigint, feed string, polled_at timestamp, received_at timestamp, price double, payload string"
 
 
 def _dirs(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None):
@@ -73,78 +67,55 @@ def _run(query_builder, trigger: str | None):
     return q
 
 
-def start_spot_price_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                            trigger: str | None = "3 seconds"):
-    """Write priced messages (and unparsable ones, as a report) per epoch.
-    ``trigger=None`` processes what has landed and stops."""
-    use_utc(spark)
-    rows = priced_messages(spot_source(spark, source))
+def store_messages(df: DataFrame, sink: str, epoch: int) -> None:
+    """Commit the messages of ``df`` that the store does not hold yet.
+
+    A redelivered message repeats its poll time, so only the stored messages
+    of the batch's time span are read.
+    """
+    spark = df.sparkSession
+    if committed(spark, sink, epoch):
+        return
+    first, last = df.agg(F.min("polled_at"), F.max("polled_at")).first()
+    held = read_batches(spark, sink, MESSAGE_SCHEMA).where(F.col("polled_at").between(F.lit(first), F.lit(last)))
+    new = df.dropDuplicates(["msg_id"]).join(held.select("msg_id"), "msg_id", "left_anti").withColumn("price", spot_price())
+    write_batch(new.select("msg_id", "feed", "polled_at", "received_at", "price",
+                           F.when(F.col("price").isNull(), F.col("payload")).alias("payload")), sink, epoch)
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        if committed_epoch(spark, sink, epoch):
-            return
-        df = df.persist()
-        write_epoch(spark, df.filter("price IS NOT NULL").select(*[c.split()[0] for c in PRICE_SCHEMA.split(", ")]),
-                    sink, epoch, "prices")
-        write_epoch(spark, df.filter("price IS NULL").select("msg_id", "feed", "payload"), sink, epoch, "rejects")
-        commit_epoch(spark, sink, epoch)
-        df.unpersist()
 
-    return _run(rows.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint), trigger)
+def start_message_store(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                        trigger: str | None = "3 seconds", max_files: int = 64):
+    """Store landed messages per micro-batch.  ``trigger=None`` processes what
+    has landed and stops."""
+    use_utc(spark)
+    rows = table_stream(spark, source, "spot_messages", SPOT_SCHEMA, max_files)
+    return _run(rows.writeStream.foreachBatch(lambda df, epoch: store_messages(df, sink, epoch))
+                .option("checkpointLocation", checkpoint), trigger)
 
 
-def read_spot_prices(spark: SparkSession, sink: str) -> DataFrame:
-    return read_committed(spark, sink, PRICE_SCHEMA, "prices").drop("_epoch")
+def _stored(spark: SparkSession, base: str, name: str, sink: str | None, checkpoint: str | None) -> DataFrame:
+    sink, checkpoint = _dirs(spark, name, sink, checkpoint)
+    start_message_store(spark, base, sink, checkpoint, trigger=None)
+    return read_batches(spark, sink, MESSAGE_SCHEMA)
 
 
 def spot_price_stream(spark: SparkSession, base: str, sink: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Process the landed messages once (as a restartable stream) and return
-    the priced rows written so far."""
-    sink, checkpoint = _dirs(spark, "spot_prices", sink, checkpoint)
-    start_spot_price_stream(spark, base, sink, checkpoint, trigger=None)
-    rejects = read_committed(spark, sink, REJECT_SCHEMA, "rejects").count()
-    report(f"spot_price_stream: {rejects} unparsable messages")
-    return read_spot_prices(spark, sink)
-
-
-COUNT_SCHEMA = "feed string, messages bigint, priced bigint"
-
-
-def start_tick_counter(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       trigger: str | None = "3 seconds"):
-    use_utc(spark)
-    rows = priced_messages(spot_source(spark, source))
-    counts = rows.groupBy("feed").agg(F.count("*").alias("messages"), F.count("price").alias("priced"))
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        if committed_epoch(spark, sink, epoch):
-            return
-        write_epoch(spark, df, sink, epoch, "counts")
-        commit_epoch(spark, sink, epoch)
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(batch)
-                .option("checkpointLocation", checkpoint), trigger)
-
-
-def latest_versions(rows: DataFrame, keys: list) -> DataFrame:
-    """The row from the newest epoch for each key (update-mode tables)."""
-    g = rows.groupBy(*keys).agg(F.max(F.struct(F.col("_epoch"), *[c for c in rows.columns
-                                                                   if c not in keys and c != "_epoch"])).alias("r"))
-    return g.select(*keys, *[F.col(f"r.{c}").alias(c) for c in rows.columns if c not in keys and c != "_epoch"])
+    the priced rows stored so far."""
+    rows = _stored(spark, base, "spot_prices", sink, checkpoint)
+    report(f"spot_price_stream: {rows.where('price is null').count()} unparsable messages")
+    return rows.where("price is not null").select("msg_id", "feed", "polled_at", "received_at", "price")
 
 
 def tick_counter(spark: SparkSession, base: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    sink, checkpoint = _dirs(spark, "tick_counts", sink, checkpoint)
-    start_tick_counter(spark, base, sink, checkpoint, trigger=None)
-    return latest_versions(read_committed(spark, sink, COUNT_SCHEMA, "counts"), ["feed"])
-
-
-BAR_SCHEMA = "feed string, minute_start timestamp, open double, high double, low double, close double, ticks bigint"
+    """Messages and priced messages per feed."""
+    return (_stored(spark, base, "tick_counts", sink, checkpoint).groupBy("feed")
+            .agg(F.count("*").alias("messages"), F.count("price").alias("priced")))
 
 
 def minute_bars(priced: DataFrame) -> DataFrame:
-    """One-minute OHLC per feed; ``priced`` carries a watermark on poll time."""
+    """One-minute OHLC per feed."""
     rows = priced.filter(F.col("price").isNotNull())
     order = F.struct("polled_at", "msg_id")
     g = rows.groupBy("feed", F.window("polled_at", "1 minute").alias("w")).agg(
@@ -157,24 +128,8 @@ def minute_bars(priced: DataFrame) -> DataFrame:
     return g.select("feed", F.col("w.start").alias("minute_start"), "open", "high", "low", "close", "ticks")
 
 
-def start_tick_bars(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: str | None = "1 minute"):
-    use_utc(spark)
-    src = spot_source(spark, source).withWatermark("polled_at", "2 days").dropDuplicatesWithinWatermark(["msg_id"])
-    priced = src.select("msg_id", "feed", "polled_at", spot_price().alias("price"))
-    bars = minute_bars(priced)
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        if committed_epoch(spark, sink, epoch):
-            return
-        write_epoch(spark, df, sink, epoch, "bars")
-        commit_epoch(spark, sink, epoch)
-
-    return _run(bars.writeStream.outputMode("update").foreachBatch(batch)
-                .option("checkpointLocation", checkpoint), trigger)
-
-
-def tick_bars_stream(spark: SparkSession, base: str, sink: str | None = None,
-                     checkpoint: str | None = None) -> DataFrame:
-    sink, checkpoint = _dirs(spark, "tick_bars", sink, checkpoint)
-    start_tick_bars(spark, base, sink, checkpoint, trigger=None)
-    return latest_versions(read_committed(spark, sink, BAR_SCHEMA, "bars"), ["feed", "minute_start"])
+def tick_bars_stream(spark: SparkSession, base: str, sink: str | None = None, checkpoint: str | None = None,
+                     table: str = "tick_bars") -> DataFrame:
+    """Minute bars of the messages stored so far, published as a table once
+    all landed messages are in, so that every bar in it is finished."""
+    return publish_table(spark, minute_bars(_stored(spark, base, "tick_bars", sink, checkpoint)), table)
