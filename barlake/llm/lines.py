@@ -3,9 +3,12 @@
 Every run of GRAM lines has a hash, and of each WINDOW neighbouring runs the
 smallest hash is a fingerprint, so two documents that share GRAM + WINDOW - 1
 lines in a row are certain to share one.  A line of LONG_LINE words or more is
-a fingerprint of its own.  Each fingerprint is joined to its first place in
-the corpus; the match is extended both ways while the lines stay equal, and
-the later run is deleted.
+a fingerprint of its own.  So are, for every line, the shortest runs of
+LONG_RUN words or more that start and that end with it: any line of a repeated
+passage of that many words lies in one of them that is repeated too, however few
+lines the passage has.  Each fingerprint is joined to its first place in the
+corpus; the match is extended both ways while the lines stay equal, and the
+later run is deleted.
 
 Lines without a word are part of runs but start none.  Null texts have no
 lines; repeated rows count as later copies; an empty table gives an empty
@@ -19,7 +22,23 @@ from pyspark.sql import functions as F
 
 from barlake.llm import tables
 
-GRAM, WINDOW, LONG_LINE = 3, 2, 30
+GRAM, WINDOW, LONG_LINE, LONG_RUN = 3, 2, 30, 51
+
+
+def _line_of_word() -> Column:
+    """The line of each word by word counts ``w``; of a line's words, LONG_RUN
+    are enough to tell long runs."""
+    return F.flatten(F.transform("w", lambda n, i: F.array_repeat(i, F.least(n, F.lit(LONG_RUN)))))
+
+
+def _long_runs() -> Column:
+    """Array of (hash, place) of the shortest long runs, by line hashes ``h``
+    and the lines of the words ``at``."""
+    last = LONG_RUN - 1
+    starts = F.when(F.size("at") > last, F.sequence(F.lit(0), F.size("at") - LONG_RUN)).otherwise(F.array().cast("array<int>"))
+    edge = lambda p: ~F.get("at", p).eqNullSafe(F.get("at", p - 1)) | ~F.get("at", p + last).eqNullSafe(F.get("at", p + LONG_RUN))
+    run = lambda p: F.slice("h", F.get("at", p) + 1, F.get("at", p + last) - F.get("at", p) + 1)
+    return F.transform(F.filter(starts, edge), lambda p: F.struct(F.xxhash64(run(p)).alias("hash"), F.get("at", p).alias("place")))
 
 
 def _fingerprints() -> Column:
@@ -31,7 +50,7 @@ def _fingerprints() -> Column:
     minima = F.transform("grams", lambda g, i: F.array_min(F.slice("grams", i + 1, WINDOW)))
     long_lines = F.filter(F.transform("h", lambda h, i: F.when(F.get("w", i) >= LONG_LINE, F.struct(h.alias("hash"), i.alias("place")))),
                           lambda x: x.isNotNull())
-    return grams, F.concat(F.array_distinct(minima), long_lines)
+    return grams, F.concat(F.array_distinct(minima), long_lines, _long_runs())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -42,7 +61,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce(F.transform(lines, lambda x: F.xxhash64(x)), F.array().cast("array<bigint>")).alias("h"),
         F.coalesce(F.transform(lines, lambda x: F.regexp_count(x, F.lit(tables.WORD))), F.array().cast("array<int>")).alias("w")), "line-hashes")
     grams, prints = _fingerprints()
-    marks = (hashed.withColumn("grams", grams).select("doc_id", F.explode(prints).alias("f"))
+    marks = (hashed.withColumns({"grams": grams, "at": _line_of_word()}).select("doc_id", F.explode(prints).alias("f"))
              .select("doc_id", "f.hash", "f.place"))
     first = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     matches = (marks.join(first, "hash").where(F.struct("doc_id", "place") > F.col("first"))

@@ -219,6 +219,15 @@ def test_repeated_runs_are_removed_once(spark):
     assert kept[1] == "other" and kept[3] == "after" and kept[0] == texts[0] and kept[5] is None
 
 
+def test_long_passages_of_few_lines_are_removed(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (" ".join(prose(rng, n, 10**6)) for n in (29, 28, 20, 20, 3))
+    texts = [f"x\n{a}\n{b}\ny", f"{a}\n{b}", f"{c}\n\n{d}\n{c[::-1]}", f"new\n{c}\n\n{d}\n{c[::-1]}\nend", f"{a}\nz\n{b}",
+             f"{a}\n{b}\n{e}", f"{a}\n{b}\n{e}", f"{c}\n{d}"]
+    got = {r.doc_id: r.removed for r in lines.repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: [], 1: [0, 1], 2: [], 3: [1, 2, 3, 4], 4: [], 5: [0, 1], 6: [0, 1, 2], 7: []}
+
+
 def test_token_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     total = lambda: {r.source: (r.n_docs, r.n_tokens) for r in tokens.totals(spark, str(tmp_path)).collect()}
