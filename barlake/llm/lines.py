@@ -11,8 +11,9 @@ corpus; the match is extended both ways while the lines stay equal, and the
 later run is deleted.
 
 Lines without a word are part of runs but start none.  Null texts have no
-lines; repeated rows count as later copies; an empty table gives an empty
-result.
+lines; rows with the same doc_id, or without one, are told apart by a key of
+their own and count as copies in the order of the table; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -53,37 +54,46 @@ def _fingerprints() -> Column:
     return grams, F.concat(F.array_distinct(minima), long_lines, _long_runs())
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_lines, removed) per row; ``removed`` lists the places, from
-    0, of lines in runs that occurred earlier in the corpus."""
+def _repeats(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, n_lines, removed) per row of ``docs`` (row, doc_id, text),
+    in which ``row`` is unique."""
     lines = F.split("text", "\n", -1)
     hashed = tables.stored(docs.select(
-        "doc_id", F.coalesce(F.transform(lines, lambda x: F.xxhash64(x)), F.array().cast("array<bigint>")).alias("h"),
+        "row", "doc_id", F.coalesce(F.transform(lines, lambda x: F.xxhash64(x)), F.array().cast("array<bigint>")).alias("h"),
         F.coalesce(F.transform(lines, lambda x: F.regexp_count(x, F.lit(tables.WORD))), F.array().cast("array<int>")).alias("w")), "line-hashes")
     grams, prints = _fingerprints()
-    marks = (hashed.withColumns({"grams": grams, "at": _line_of_word()}).select("doc_id", F.explode(prints).alias("f"))
-             .select("doc_id", "f.hash", "f.place"))
-    first = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = (marks.join(first, "hash").where(F.struct("doc_id", "place") > F.col("first"))
-               .groupBy("doc_id", F.col("first.doc_id").alias("source_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+    marks = (hashed.withColumns({"grams": grams, "at": _line_of_word()}).select("doc_id", "row", F.explode(prints).alias("f"))
+             .select("doc_id", "row", "f.hash", "f.place"))
+    order = F.struct("doc_id", "row", "place")
+    first = marks.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    matches = (marks.join(first, "hash").where(order > F.col("first"))
+               .groupBy("row", F.col("first.row").alias("source_row"), (F.col("place") - F.col("first.place")).alias("shift"))
                .agg(F.sort_array(F.collect_set("place")).alias("places")))
-    theirs = hashed.select(F.col("doc_id").alias("source_id"), F.col("h").alias("source_h"))
-    compared = matches.join(hashed.select("doc_id", "h"), "doc_id").join(theirs, "source_id")
+    theirs = hashed.select(F.col("row").alias("source_row"), F.col("h").alias("source_h"))
+    compared = matches.join(hashed.select("row", "h"), "row").join(theirs, "source_row")
     differs = F.filter(F.sequence(F.lit(-1), F.size("h")), lambda i: (i < 0) | (i >= F.size("h")) | (i < F.col("shift")) | ~F.coalesce(
         F.get("h", i) == F.get("source_h", i - F.col("shift")), F.lit(False)))
-    runs = compared.withColumn("edges", differs).select("doc_id", F.explode("places").alias("place"), "edges").select(
-        "doc_id", (F.array_max(F.filter("edges", lambda e: e < F.col("place"))) + 1).alias("start"),
+    runs = compared.withColumn("edges", differs).select("row", F.explode("places").alias("place"), "edges").select(
+        "row", (F.array_max(F.filter("edges", lambda e: e < F.col("place"))) + 1).alias("start"),
         (F.array_min(F.filter("edges", lambda e: e > F.col("place"))) - 1).alias("end")).distinct()
-    removed = runs.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end"))))).alias("removed"))
-    return (hashed.select("doc_id", F.size("h").cast("long").alias("n_lines")).join(removed, "doc_id", "left")
+    removed = runs.groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end"))))).alias("removed"))
+    return (hashed.select("row", "doc_id", F.size("h").cast("long").alias("n_lines")).join(removed, "row", "left")
             .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>"))))
 
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_lines, removed) per row; ``removed`` lists the places, from
+    0, of lines in runs that occurred earlier in the corpus."""
+    return _repeats(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")).drop("row")
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later repeated runs cut from their texts."""
-    removed = repeated_lines(docs).where("size(removed) > 0").select(F.col("doc_id").alias("_doc"), "removed")
+    keyed = tables.stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    removed = _repeats(keyed.select(F.col("_row").alias("row"), "doc_id", "text")).where("size(removed) > 0").select(
+        F.col("row").alias("_row"), "removed")
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i))
-    joined = docs.join(removed, F.col("doc_id") == F.col("_doc"), "left")
+    joined = keyed.join(removed, "_row", "left")
     return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(*docs.columns)
 
 

@@ -228,6 +228,16 @@ def test_long_passages_of_few_lines_are_removed(spark):
     assert got == {0: [], 1: [0, 1], 2: [], 3: [1, 2, 3, 4], 4: [], 5: [0, 1], 6: [0, 1, 2], 7: []}
 
 
+def test_repeats_are_found_in_rows_without_an_id_or_with_the_same_one(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, f"{long}\na"), (1, f"b\n{long}"), (2, f"{long}\nc"), (2, f"{long}\nc"), (None, f"d\n{long}")],
+                                 "doc_id long, text string").coalesce(1)
+    got = [(r.doc_id, r.removed) for r in lines.repeated_lines(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, []), (1, [1]), (2, [0]), (2, [0, 1]), (None, [1])], key=str)
+    kept = Counter(r.text for r in lines.without_repeated_lines(docs).collect())
+    assert kept == Counter([f"{long}\na", "b", "c", "", "d"])
+
+
 def test_token_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     total = lambda: {r.source: (r.n_docs, r.n_tokens) for r in tokens.totals(spark, str(tmp_path)).collect()}
