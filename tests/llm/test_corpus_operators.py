@@ -129,6 +129,13 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert got == brute_components(texts)
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    a, b, c = (" ".join(prose(random.Random(k), 40)) for k in (10, 11, 12))
+    rows = [(None, a), (5, a), (5, a), (3, a + " more"), (None, b), (None, b), (7, c), (7, b + " c"), (8, None), (None, "")]
+    kept = neardup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, a + " more"), (7, b + " c"), (7, c), (8, None), (None, "")])
+
+
 def test_linked_sets_share_a_signature():
     import numpy as np
 
