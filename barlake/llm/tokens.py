@@ -3,7 +3,8 @@
 A ledger holds the token count of every document.  Each batch compares the
 documents with the ledger and writes signed changes: +tokens for inserts,
 -tokens for deletes, both for a revised text, source, language or tokenizer
-version.  Totals by source, language and version are sums over the changes, so
+version.  Equal rows share an entry that counts them, so further copies add and
+lost copies subtract.  Totals by source, language and version are sums over the changes, so
 they never need a second look at old texts.  A batch is committed by one small
 file written last; a repeated batch is skipped and an unfinished one is never
 read.
@@ -27,6 +28,7 @@ from barlake.session import fresh_dir
 from barlake.sinks.commits import committed, read_batches, write_batch
 
 KEYS = ("source", "lang", "version")
+ENTRY = ("doc", "text_hash", *KEYS)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHANGES = "doc string, text_hash long, source string, lang string, version string, tokens long, docs long, batch long"
 
@@ -52,8 +54,7 @@ def token_counts(texts: DataFrame, ranks: str) -> DataFrame:
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     """The entries that the committed changes leave standing."""
-    entry = ("doc", "text_hash", *KEYS)
-    return (read_batches(spark, root, CHANGES).groupBy(*entry).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs"))
+    return (read_batches(spark, root, CHANGES).groupBy(*ENTRY).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs"))
             .where("docs <> 0"))
 
 
@@ -66,14 +67,17 @@ def update(docs: DataFrame, root: str, batch: int, ranks: str) -> None:
     now = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), text_hash.cast("string"))).alias("doc"),
                       text_hash.alias("text_hash"), "source", "lang", F.lit(os.path.basename(ranks)).alias("version"), "text")
     before = ledger(spark, root)
-    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("doc", "text_hash", *KEYS)]
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ENTRY]
     if before.take(1):
         fresh = now.alias("n").join(before.alias("o"), same, "left_anti")
-        gone = before.alias("o").join(now.alias("n"), same, "left_anti").withColumns({"tokens": -F.col("tokens"), "docs": -F.col("docs")})
+        counts = now.groupBy(*ENTRY).agg(F.count("*").alias("rows"))
+        recounted = (before.alias("o").join(counts.alias("n"), same, "left")
+                     .select("o.*", (F.coalesce("n.rows", F.lit(0)) - F.col("o.docs")).alias("change")).where("change <> 0")
+                     .withColumns({"tokens": F.expr("tokens div docs * change"), "docs": F.col("change")}).drop("change"))
     else:
-        fresh, gone = now, before
+        fresh, recounted = now, before
     added = token_counts(fresh, ranks).withColumn("docs", F.lit(1).cast("long"))
-    write_batch(added.unionByName(gone).withColumn("batch", F.lit(batch).cast("long")), root, batch)
+    write_batch(added.unionByName(recounted).withColumn("batch", F.lit(batch).cast("long")), root, batch)
 
 
 def totals(spark: SparkSession, root: str) -> DataFrame:

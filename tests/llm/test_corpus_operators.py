@@ -269,3 +269,15 @@ def test_empty_tables_give_empty_results(spark):
                 mixing.mix(docs), sharding.with_shard(docs, 5), language.with_language(docs, docs), toxicity.with_toxicity(docs, labelled),
                 lines.repeated_lines(docs)):
         assert out.count() == 0
+def test_token_totals_follow_the_number_of_copies(spark, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = [(1, "one two", "a", None), (None, "three", "a", None)]
+    seen = []
+    for batch, copies in enumerate((1, 3, 2, 0), 1):
+        docs = spark.createDataFrame(rows * copies, "doc_id long, text string, source string, lang string")
+        tokens.update(docs, str(tmp_path), batch, ranks)
+        seen.append([(r.n_docs, r.n_tokens) for r in tokens.totals(spark, str(tmp_path)).collect()])
+    each = seen[0][0][1]
+    assert each > 0 and seen == [[(2, each)], [(6, 3 * each)], [(4, 2 * each)], []]
+
+
