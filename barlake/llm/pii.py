@@ -1,9 +1,9 @@
 """Personal data by anchor expansion.
 
 One Aho-Corasick automaton finds the anchors of a text: at-signs, plus signs,
-digits and account cues.  From each anchor a small parser expands to the
-boundaries of an email address, network address, card, phone or bank account
-number and validates it.  A text without anchors is read once and left alone.
+digits, the "://" after a scheme and account cues in any case.  From each anchor
+a small parser expands to the boundaries of an email address, network address,
+card, phone or bank account number or URL and validates it.  A text without anchors is read once and left alone.
 
 Spans are in code points with an exclusive end.  Within a kind they do not
 overlap; the leftmost one wins.  Null and empty texts have no spans.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.llm import tables
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban")
+KINDS = (*BASE_KINDS, "iban", "account", "url")
+CUES = {"iban": ("iban",), "account": ("account", "acct", "a/c")}
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -28,7 +30,11 @@ NUMBERS = re.compile(r"[0-9][0-9. -]*")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"IBAN:? ?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+NUMBER_CUE = r"(?: ?(?:number|no|nr)\.?)?(?: is)?[:=#]? ?"
+IBAN = re.compile(rf"iban{NUMBER_CUE}([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}})(?![A-Z0-9])", re.A | re.I)
+ACCOUNT = re.compile(rf"(?:account|acct\.?|a/c){NUMBER_CUE}([0-9](?:[ -]?[0-9]){{5,16}})(?![ -]?[0-9]|[A-Z])", re.A | re.I)
+SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+")
+URL = re.compile(r"""://(?:[^\s/?#@<>"]*@)?(?:\w(?:[\w.-]*\w)?|\[[0-9A-Fa-f:.]+\])(?::[0-9]+)?(?:[/?#](?:[^\s<>"]*[^\s<>".,;:!?')\]])?)?""")
 
 
 def luhn(digits: str) -> bool:
@@ -42,13 +48,29 @@ def iban_valid(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def iban_span(text: str, at: int) -> tuple[int, int] | None:
+    """The valid account number behind the cue at ``at``; words that follow it
+    may look like more of it."""
+    m = IBAN.match(text, at)
+    account = m[1] if m else ""
+    while len(account) >= 15:
+        if iban_valid(account):
+            return m.start(1), m.start(1) + len(account)
+        account = account.rpartition(" ")[0]
+    return None
+
+
 def anchors():
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for kind, words in {"email": "@", "phone": "+", "number": "0123456789", "iban": ("IBAN",)}.items():
+    for kind, words in {"email": "@", "phone": "+", "number": "0123456789", "url": ("://",)}.items():
         for word in words:
             found.add_word(word, (kind, len(word)))
+    for kind, words in CUES.items():
+        for word in words:
+            for cased in product(*({c, c.upper()} for c in word)):
+                found.add_word("".join(cased), (kind, len(word)))
     found.make_automaton()
     return found
 
@@ -83,9 +105,18 @@ def find_spans(text: str, automaton) -> list[tuple[str, int, int]]:
             m = PHONE.match(text, at)
             done[kind] = m.end() if m else at + 1
             found = m.span() if m and 8 <= sum(c.isdigit() for c in m[0]) <= 15 else None
+        elif kind == "url":
+            start = at
+            while start > done[kind] and text[start - 1] in SCHEME:
+                start -= 1
+            m = URL.match(text, at)
+            found = (start, m.end()) if m and start < at else None
+            done[kind] = found[1] if found else at + 1
+        elif kind == "account":
+            m = ACCOUNT.match(text, at)
+            found = m.span(1) if m else None
         else:
-            m = IBAN.match(text, at)
-            found = m.span(1) if m and iban_valid(m[1]) else None
+            found = iban_span(text, at)
         if found:
             spans[kind].append(found)
     return [(kind, *span) for kind in KINDS for span in spans[kind]]

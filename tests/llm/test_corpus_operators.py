@@ -100,6 +100,15 @@ def test_account_numbers_are_validated():
     assert [s for s in spans if s[0] == "iban"] == [("iban", 6, 33)]
 
 
+def test_account_cues_in_any_case_and_urls():
+    # all numbers and addresses are made up for the test
+    text = ("Iban: GB82 WEST 1234 5698 7654 32 and more, iban no. gb82west12345698765432. Account number: 12345678, ACCT 12-3456-789; "
+            "account 12 (see https://jane:pw@example.org:8080/~jane?x=1#me). ftp://1.2.3.4/a, http://bücher.example. :// a://")
+    got = [(kind, text[a:b]) for kind, a, b in pii.find_spans(text, pii.anchors()) if kind not in pii.BASE_KINDS]
+    assert got == [("iban", "GB82 WEST 1234 5698 7654 32"), ("iban", "gb82west12345698765432"), ("account", "12345678"), ("account", "12-3456-789"),
+                   ("url", "https://jane:pw@example.org:8080/~jane?x=1#me"), ("url", "ftp://1.2.3.4/a"), ("url", "http://bücher.example")]
+
+
 def brute_components(texts):
     sets = []
     for text in texts:
