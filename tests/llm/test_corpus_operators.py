@@ -138,6 +138,17 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert got == brute_components(texts)
 
 
+def test_near_copies_of_one_signature_are_dealt_out():
+    import numpy as np
+
+    node = np.arange(1000)
+    rows = neardup._packed(np.full(1000, 77, np.uint64), np.zeros(1000, np.int64), node, 10).to_pylist()
+    sizes = [len(r["node"]) // 8 for r in rows]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+    leads = neardup._packed(np.full(1000, 77, np.uint64), node, node, 10)
+    assert leads.num_rows == 1
+
+
 def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
     a, b, c = (" ".join(prose(random.Random(k), 40)) for k in (10, 11, 12))
     rows = [(None, a), (5, a), (5, a), (3, a + " more"), (None, b), (None, b), (7, c), (7, b + " c"), (8, None), (None, "")]
@@ -270,14 +281,6 @@ def test_token_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     assert total() == {}
 
 
-def test_empty_tables_give_empty_results(spark):
-    docs = table(spark, ["x"]).limit(0)
-    bench = spark.createDataFrame([], "item_id long, text string")
-    labelled = docs.selectExpr("text", "1 as toxic")
-    for out in (decontaminate.decontaminated(docs, bench), pii.with_spans(docs), neardup.without_near_duplicates(docs), quality.passing(docs),
-                mixing.mix(docs), sharding.with_shard(docs, 5), language.with_language(docs, docs), toxicity.with_toxicity(docs, labelled),
-                lines.repeated_lines(docs)):
-        assert out.count() == 0
 def test_token_totals_follow_the_number_of_copies(spark, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(1, "one two", "a", None), (None, "three", "a", None)]
@@ -290,3 +293,11 @@ def test_token_totals_follow_the_number_of_copies(spark, tmp_path):
     assert each > 0 and seen == [[(2, each)], [(6, 3 * each)], [(4, 2 * each)], []]
 
 
+def test_empty_tables_give_empty_results(spark):
+    docs = table(spark, ["x"]).limit(0)
+    bench = spark.createDataFrame([], "item_id long, text string")
+    labelled = docs.selectExpr("text", "1 as toxic")
+    for out in (decontaminate.decontaminated(docs, bench), pii.with_spans(docs), neardup.without_near_duplicates(docs), quality.passing(docs),
+                mixing.mix(docs), sharding.with_shard(docs, 5), language.with_language(docs, docs), toxicity.with_toxicity(docs, labelled),
+                lines.repeated_lines(docs)):
+        assert out.count() == 0
