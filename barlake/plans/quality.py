@@ -36,7 +36,7 @@ def good_tickers(spark: SparkSession, base: str, list_dir: str | None = None) ->
     """Tickers ready to ingest; saved as a one-column CSV."""
     good = Q.good_tickers(_lines(spark, base))
     out = list_dir or fresh_dir(spark, "reports", "good_tickers")
-    good.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
+    good.write.mode("errorifexists").option("header", True).csv(out)
     return spark.read.option("header", True).schema("ticker string").csv(out)
 
 

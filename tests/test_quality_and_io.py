@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from barlake.operators import quality as Q
-from barlake.plans import silver
+from barlake.plans import quality, silver
 from barlake.sources import documents as D
 from barlake.sources.landed import LINES_SCHEMA, read_landing_tree
 
@@ -56,6 +56,15 @@ def test_file_checks_find_planted_faults(spark):
     assert got["EEE.csv"].ticker_status == "absent" and got["EEE.csv"].missing_values == 2
 
 
+def test_good_tickers_are_written_by_all_tasks(spark, tmp_path, monkeypatch):
+    names = [f"T{i}" for i in range(40)]
+    monkeypatch.setattr(quality, "_lines", lambda *_: None)
+    monkeypatch.setattr(Q, "good_tickers", lambda _: spark.createDataFrame([(n,) for n in names], "ticker string").repartition(4))
+    got = quality.good_tickers(spark, "", f"{tmp_path}/list")
+    assert sorted(r.ticker for r in got.collect()) == sorted(names)
+    assert len(list((tmp_path / "list").glob("part-*.csv"))) == 4
+
+
 def test_good_and_problem_tickers(spark):
     lines = planted(spark)
     assert [r.ticker for r in Q.good_tickers(lines).collect()] == ["AAA"]
