@@ -23,6 +23,14 @@ def labels(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "labels")
 
 
+def embeddings(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "embeddings")
+
+
+def conversations(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "conversations")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a stage to the shared checkpoint folder and read it back, so that
     a lost executor costs only a re-read."""
