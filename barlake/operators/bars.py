@@ -72,6 +72,13 @@ def latest_bars(raw: DataFrame, positive_close: bool = False, last: str | None =
     return bars
 
 
+def latest_landed(landed: DataFrame) -> DataFrame:
+    """(ticker, trade_date, close) of ingested lines: the last landed copy, then
+    the larger file_path and line_no."""
+    last = F.max(F.struct("landed_at", "file_path", "line_no", "close")).alias("r")
+    return landed.where("trade_date is not null").groupBy("ticker", "trade_date").agg(last).select("ticker", "trade_date", "r.close")
+
+
 def first_loaded_bars(raw: DataFrame) -> DataFrame:
     """One row per (ticker, trade_date): the earliest loaded copy.
 

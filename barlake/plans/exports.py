@@ -18,6 +18,7 @@ from barlake.plans.market import latest, series, ticker_performance
 from barlake.session import fresh_dir, use_utc
 from barlake.sinks.catalog import run_database, save_table
 from barlake.sinks.lake import quote
+from barlake.sinks.text import read_csv, write_csv
 from barlake.sources import tables as T
 
 SQL_ROW_CAP = 10_000
@@ -127,7 +128,7 @@ def export_bars_by_ticker_csv(spark: SparkSession, base: str, mode: str = "overw
 def export_table(df: DataFrame, path: str, fmt: str) -> None:
     w = df.write.mode("errorifexists")
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        write_csv(df, path)
     elif fmt == "json":
         w.json(path)
     elif fmt in ("parquet", "orc"):
@@ -138,7 +139,7 @@ def export_table(df: DataFrame, path: str, fmt: str) -> None:
 
 def read_export(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     if fmt == "csv":
-        return spark.read.option("header", True).schema(schema).csv(path)
+        return read_csv(spark, path, schema)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.format(fmt).load(path)
@@ -220,8 +221,8 @@ def run_saved_query(spark: SparkSession, base: str, query: str = DEFAULT_SQL,
     result = spark.sql(load_query(spark, os.path.join(root, "query")),
                        args=args if args is not None else {"start": "2024-01-01"})
     out = os.path.join(root, "result")
-    result.write.option("header", True).option("compression", "gzip").csv(out)
-    return spark.read.option("header", True).schema(result.schema).csv(out)
+    write_csv(result, out, compression="gzip")
+    return read_csv(spark, out, result.schema)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

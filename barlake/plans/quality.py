@@ -12,6 +12,7 @@ from barlake.operators.ranking import top_k
 from barlake.session import fresh_dir, use_utc
 from barlake.sinks.lake import publish_table
 from barlake.sources import tables as T
+from barlake.sources.landed import read_csv_tree
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -66,18 +67,28 @@ def partition_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_landed_files(spark: SparkSession, base: str, table: str | None = "landed_bars") -> DataFrame:
-    """Consolidate accepted files into one Parquet table, write the reject
-    list and report valid files, invalid files and rows written."""
+    """Consolidate accepted files into one Parquet table, which also keeps when
+    each line landed, write the reject list and report valid files, invalid files and rows written."""
     lines = _lines(spark, base)
     rows, rejects = Q.ingest_landed_files(lines)
-    rows = rows.drop("landed_at")
     if not table:
-        return rows
+        return rows.drop("landed_at")
     written = publish_table(spark, rows, table)
     rej = publish_table(spark, rejects, f"{table}_rejects")
     files = lines.select("file_path").distinct().count()
     bad = rej.count()
     report(f"ingest_landed_files: {files - bad} valid files, {bad} invalid files, {written.count()} rows")
+    return written.drop("landed_at")
+
+
+def ingest_csv_tree(spark: SparkSession, root: str, table: str = "csv_tree_bars") -> DataFrame:
+    """Read a folder tree of ticker CSV files into one table; rows per ticker go
+    to a table beside it."""
+    use_utc(spark)
+    written = publish_table(spark, read_csv_tree(spark, root), table)
+    tickers = publish_table(spark, written.groupBy("ticker").agg(F.count("*").alias("rows")), f"{table}_tickers")
+    files, rows = written.agg(F.countDistinct("file_path"), F.count("*")).first()
+    report(f"ingest_csv_tree: {files} files with rows, {rows} rows, {tickers.count()} tickers")
     return written
 
 

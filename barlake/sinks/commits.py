@@ -54,6 +54,12 @@ def batch_paths(spark: SparkSession, root: str) -> list[str]:
     return [os.path.join(root, "attempts", r.value) for r in sorted(rows)]
 
 
+def read_batch(spark: SparkSession, root: str, batch: int, schema: str) -> DataFrame:
+    """The rows of one committed batch."""
+    attempt = spark.read.text(_commit_file(root, batch), wholetext=True).first().value
+    return spark.read.schema(schema).parquet(os.path.join(root, "attempts", attempt))
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All committed rows as one dataset."""
     paths = batch_paths(spark, root)

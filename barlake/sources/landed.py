@@ -12,12 +12,13 @@ keeps line numbers without any cross-file ordering.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.functions.scalars import file_stem
+from barlake.functions.scalars import file_stem, parse_day, parse_decimal, truncate_to_long
 
 EXPECTED_COLUMNS = ("Date", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits", "Ticker")
 REQUIRED_COLUMNS = ("Date", "Open", "High", "Low", "Close", "Volume")
@@ -84,6 +85,34 @@ def empty_files(spark: SparkSession, root: str, glob: str) -> list:
     return out
 
 
+def read_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Bars of every CSV file under ``root``, in one scan that binds each file's
+    fields to its own header.
+
+    Nothing is rejected: what is no number or date is NULL, a number column that
+    the header lacks is 0, fields missing at a line's end are NULL.  Repeated
+    header lines, blank lines and lines longer than the header are skipped.
+    ``file_path`` is relative to ``root``.
+    """
+    bare = lambda path: re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", path)
+    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(place, r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "")
+    lines = F.filter(F.transform(F.split("value", "\n", -1), lambda x: F.regexp_replace(x, r"\r$", "")), lambda x: F.trim(x) != "")
+    files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
+             .select(F.substr(path, F.lit(len(bare(root).rstrip("/")) + 2)).alias("file_path"), lines.alias("lines")))
+    bound = (files.select("file_path", F.get("lines", 0).alias("first"), F.explode("lines").alias("line")).where("line != first")
+             .select("file_path", F.split("first", ",", -1).alias("header"), F.split("line", ",", -1).alias("fields"))
+             .where(F.size("fields") <= F.size("header")))
+    number = lambda name: F.when(has_column(name), parse_decimal(field(name))).otherwise(F.lit(0.0))
+    ticker = field("Ticker")
+    return bound.select(
+        "file_path", F.when(ticker != "", ticker).otherwise(file_stem("file_path")).alias("ticker"),
+        parse_day(field("Date")).alias("trade_date"), number("Open").alias("open"), number("High").alias("high"),
+        number("Low").alias("low"), number("Close").alias("close"), truncate_to_long(number("Volume")).alias("volume"),
+        number("Dividends").alias("dividends"), number("Stock Splits").alias("stock_splits"),
+        number("Capital Gains").alias("capital_gains"))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file with a header: its names and stem."""
     h = lines.filter((F.col("line_no") == 1) & F.col("line").isNotNull())

@@ -1,6 +1,8 @@
 """Streams over shuffled part files and after a stop, ranks over many tasks, and
 the columns that bar jobs read."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,9 +45,10 @@ def test_a_stop_before_the_commit_repeats_nothing(spark, tmp_path, monkeypatch):
 
 
 def test_text_after_the_object_gives_no_price(spark):
-    payloads = ['{"data":{"amount":"1234.5"}}', '{"data":{"amount":"1.5"}} x', '{"data":{"amount":"1.5"}} {"a":1}', '{"data":{"amount":2}}', None]
+    payloads = ['{"data":{"amount":"1234.5"}}', '{"data":{"amount":"1.5"}} x', '{"data":{"amount":"1.5"}} {"a":1}', '{"data":{"amount":2}}', None,
+                '{"data":{"amount":"1.5","note":"a } b"}}', '{"data":{"amount":"1","x":{"y":{"z":{"w":[{"q":2}]}}}}}', '{"data":{"amount":"1.5"}', '{"data":{"amount":"1.5"}}}']
     got = spark.createDataFrame([(p,) for p in payloads], "payload string").select(spot.spot_price().alias("p")).collect()
-    assert [r.p for r in got] == [1234.5, None, None, 2.0, None]
+    assert [r.p for r in got] == [1234.5, None, None, 2.0, None, 1.5, 1.0, None, None]
 
 
 def test_ranks_are_gapless_over_many_tasks(spark):
@@ -63,3 +66,18 @@ def test_gainers_read_only_the_columns_they_need(spark, sf0001, capsys):
     market.top_gainers(spark, sf0001).explain("formatted")
     schema = next(x for x in capsys.readouterr().out.splitlines() if "ReadSchema" in x and "trade_date" in x)
     assert {c.split(":")[0] for c in schema.split("<")[1].rstrip(">").split(",")} == {"ticker", "trade_date", "close", "loaded_at"}
+
+
+def test_counts_and_bars_are_current_after_every_batch(spark, tmp_path):
+    # made-up messages; the second batch repeats one, and one comes late for its minute
+    at = lambda minute, second: dt.datetime(2025, 12, 1, 0, minute, second)
+    row = lambda i, when, price: (i, "A-B", 1, when, when, f'{{"data":{{"amount":"{price}"}}}}')
+    batches = [[row(1, at(0, 30), 5), row(2, at(1, 0), 7), row(3, at(1, 1), "x")], [row(2, at(1, 0), 7), row(4, at(0, 10), 3)]]
+    seen = []
+    for epoch, rows in enumerate(batches):
+        for _ in range(2):
+            spot.store_messages(spark.createDataFrame(rows, spot.SPOT_SCHEMA), str(tmp_path), epoch, {"counts": spot.feed_counts, "bars": spot.minute_bars})
+        bars = [tuple(r)[2:] for r in spot.read_bars(spark, str(tmp_path)).orderBy("minute_start").collect()]
+        seen.append((tuple(spot.read_counts(spark, str(tmp_path)).first()), bars))
+    one, two = (7.0, 7.0, 7.0, 7.0, 1), (5.0, 5.0, 5.0, 5.0, 1)
+    assert seen == [(("A-B", 3, 2), [two, one]), (("A-B", 4, 3), [(3.0, 5.0, 3.0, 5.0, 2), one])]
