@@ -259,48 +259,30 @@ def calendar_gap_report(raw_bars: DataFrame, symbols: DataFrame, holidays: DataF
                         start: str = "2016-01-01", end: str = "2025-11-28") -> DataFrame:
     """Missing weekday trading dates per ticker and where they lie.
 
-    The expected calendar is generated per ticker with ``sequence`` (at most
-    one row per day of the range, so bounded per ticker) and the ticker's
-    exchange holidays are removed with an anti join.
+    A ticker's dates and its exchanges' holidays are sets bounded by the calendar;
+    they are taken from the weekdays of the range as arrays, one row per ticker.
     """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    present = raw_bars.filter(
-        F.col("ticker").isNotNull() & (F.col("trade_date") >= lo) & (F.col("trade_date") <= hi)
-    ).select("ticker", "trade_date").distinct()
-    span = present.groupBy("ticker").agg(
-        F.min("trade_date").alias("first_present"), F.max("trade_date").alias("last_present")
-    )
-    days = span.select("ticker", F.explode(F.sequence(lo, hi)).alias("trade_date"))
-    days = days.filter(F.weekday("trade_date") < 5)
-    closed = symbols.select(F.col("symbol").alias("ticker"), "exchange").distinct().join(
-        holidays.select("exchange", F.col("holiday_date").alias("trade_date")).distinct(), "exchange"
-    ).select("ticker", "trade_date").distinct()
-    expected = days.join(closed, ["ticker", "trade_date"], "left_anti")
-    missing = expected.join(present, ["ticker", "trade_date"], "left_anti").join(span, "ticker")
-    exp_counts = expected.groupBy("ticker").agg(F.count("*").alias("expected_days"))
-    miss = missing.groupBy("ticker").agg(
-        F.count("*").alias("missing_days"),
-        F.count_if(F.col("trade_date") < F.col("first_present")).alias("missing_start"),
-        F.count_if(F.col("trade_date") > F.col("last_present")).alias("missing_end"),
-        F.array_join(
-            F.transform(F.slice(F.array_sort(F.collect_list("trade_date")), 1, 10),
-                        lambda d: F.date_format(d, "yyyy-MM-dd")), ","
-        ).alias("first_missing"),
-    )
-    out = span.select("ticker").join(exp_counts, "ticker", "left").join(miss, "ticker", "left")
-    md = F.coalesce("missing_days", F.lit(0)).cast("bigint")
-    ms = F.coalesce("missing_start", F.lit(0)).cast("bigint")
-    me = F.coalesce("missing_end", F.lit(0)).cast("bigint")
-    mid = md - ms - me
-    pattern = (
-        F.when(md == 0, "Complete").when(mid > 0, "Scattered")
-        .when((ms > 0) & (me > 0), "Both").when(ms > 0, "Start").otherwise("End")
-    )
-    return out.select(
-        "ticker", F.coalesce("expected_days", F.lit(0)).cast("bigint").alias("expected_days"),
-        md.alias("missing_days"), ms.alias("missing_start"), mid.alias("missing_middle"), me.alias("missing_end"),
-        F.coalesce("first_missing", F.lit("")).alias("first_missing"), pattern.alias("pattern"),
-    )
+    present = raw_bars.where(F.col("ticker").isNotNull() & F.col("trade_date").between(lo, hi)).groupBy("ticker").agg(
+        F.collect_set("trade_date").alias("present"))
+    closed = (symbols.select(F.col("symbol").alias("ticker"), "exchange").distinct()
+              .join(holidays.groupBy("exchange").agg(F.collect_set("holiday_date").alias("days")), "exchange")
+              .groupBy("ticker").agg(F.flatten(F.collect_list("days")).alias("closed")))
+    weekdays = F.filter(F.sequence(lo, hi), lambda d: F.weekday(d) < 5)
+    expected = F.array_except(weekdays, F.coalesce("closed", F.array().cast("array<date>")))
+    days = present.join(closed, "ticker", "left").select("ticker", "present", expected.alias("expected")).select(
+        "ticker", F.size("expected").cast("bigint").alias("expected_days"), F.array_min("present").alias("first"),
+        F.array_max("present").alias("last"), F.array_except("expected", "present").alias("missing"))
+    count = lambda test: F.size(F.filter("missing", test)).cast("bigint")
+    out = days.select("ticker", "expected_days", F.size("missing").cast("bigint").alias("missing_days"),
+                      count(lambda d: d < F.col("first")).alias("missing_start"), count(lambda d: d > F.col("last")).alias("missing_end"),
+                      F.array_join(F.slice("missing", 1, 10).cast("array<string>"), ",").alias("first_missing"))
+    out = out.withColumn("missing_middle", F.col("missing_days") - F.col("missing_start") - F.col("missing_end"))
+    pattern = (F.when(F.col("missing_days") == 0, "Complete").when(F.col("missing_middle") > 0, "Scattered")
+               .when((F.col("missing_start") > 0) & (F.col("missing_end") > 0), "Both")
+               .when(F.col("missing_start") > 0, "Start").otherwise("End"))
+    return out.select("ticker", "expected_days", "missing_days", "missing_start", "missing_middle", "missing_end", "first_missing",
+                      pattern.alias("pattern"))
 
 
 def _is_flat() -> F.Column:

@@ -20,6 +20,11 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
              "track", "wbr"}
 
 
+CELL, ROW, SECTION = ("td", "th"), ("tr",), ("thead", "tbody", "tfoot")
+#: Open elements of the same table that a new one of these ends, as end tags may be left out.
+ENDS = {"td": CELL, "th": CELL, "tr": CELL + ROW, **dict.fromkeys(SECTION, CELL + ROW + SECTION)}
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -58,7 +63,15 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#root", {}, None)
         self.cur = self.root
 
+    def _end_open(self, tags):
+        node = self.cur
+        while node is not None and node.tag != "table":
+            if node.tag in tags:
+                self.cur = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self._end_open(ENDS.get(tag, ()))
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID_TAGS:

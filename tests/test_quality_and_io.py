@@ -131,6 +131,45 @@ def test_broken_html_gives_rows(spark):
         "NO", "Symbol", "Select AAPL", "MSFTMSFT", "9"]
 
 
+def test_left_out_end_tags_keep_cells_apart(spark):
+    # made-up page without end tags; the inner table's cells are rows of their own
+    html = ("<table><thead><tr><th>A<th>B<tbody><tr><td>a<td>b<tr><td>c<table><tr><td>x<td>y</table>d<td>e</table>")
+    pages = spark.createDataFrame([(1, "https://x.example.com/p", 200, html)], "page_id bigint, url string, http_status int, html string")
+    got = sorted((c.table_idx, c.row_idx, c.col_idx, c.cell) for c in D.html_table_cells(pages).collect())
+    assert got == [(0, 0, 0, "A"), (0, 0, 1, "B"), (0, 1, 0, "a"), (0, 1, 1, "b"), (0, 2, 0, "cxyd"), (0, 2, 1, "e"), (1, 0, 0, "x"), (1, 0, 1, "y")]
+
+
+def test_calendar_gaps_match_a_loop(spark, sf001):
+    tables = {t: spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).collect() for t in ("daily_bars", "symbols", "market_holidays")}
+    lo, hi = dt.date(2016, 1, 1), dt.date(2025, 11, 28)
+    weekdays = [d for d in (lo + dt.timedelta(i) for i in range((hi - lo).days + 1)) if d.weekday() < 5]
+    want = {}
+    for ticker in {r.ticker for r in tables["daily_bars"] if r.ticker}:
+        present = {r.trade_date for r in tables["daily_bars"] if r.ticker == ticker and lo <= r.trade_date <= hi}
+        places = {r.exchange for r in tables["symbols"] if r.symbol == ticker}
+        closed = {r.holiday_date for r in tables["market_holidays"] if r.exchange in places}
+        expected = [d for d in weekdays if d not in closed]
+        missing = [d for d in expected if d not in present]
+        if present:
+            start, end = (sum(map(test, missing)) for test in (lambda d: d < min(present), lambda d: d > max(present)))
+            middle = len(missing) - start - end
+            label = ("Complete" if not missing else "Scattered" if middle else "Both" if start and end else "Start" if start else "End")
+            want[ticker] = (len(expected), len(missing), start, middle, end, ",".join(map(str, missing[:10])), label)
+    assert {r.ticker: tuple(r)[1:] for r in quality.calendar_gap_report(spark, sf001).collect()} == want
+
+
+def test_the_profile_lists_the_whole_catalog(spark, sf0001):
+    from barlake.plans import tables
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS empty_one")
+    got = {(r.database, r.table_name): r for r in tables.catalog_profile(spark, sf0001).collect()}
+    assert got["empty_one", None].kind == "DATABASE"
+    view = next(r for (_, t), r in got.items() if t == "symbols_view")
+    table = got[view.database, "symbols"]
+    assert view.kind == "VIEW" and view.row_count == table.row_count > 0 and "CREATE TABLE" in table.create_sql
+    assert sum(db == view.database for db, _ in got) == 11
+
+
 def test_spot_stream_restart_does_not_repeat(spark, sf001):
     from barlake.streaming import spot
 
