@@ -185,7 +185,8 @@ def decontaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, longes
     Runs of more than ``longest_span`` hit words are cut out of the texts.
     Documents with more than ``most_coverage`` of their words hit are dropped.
     """
-    found = with_hits(docs, items, width).where(_hit_words() <= F.lit(most_coverage) * F.col("_hits.n_words"))
+    texts = tables.packed(docs).select("row", F.col("row.text").alias("text")).withColumn("row", F.col("row").dropFields("text"))
+    found = with_hits(texts, items, width).where(_hit_words() <= F.lit(most_coverage) * F.col("_hits.n_words"))
 
     def cut(batches):
         words = Words(NOT_ALPHANUMERIC)
@@ -201,10 +202,9 @@ def decontaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, longes
                 texts.append(text)
             place = batch.schema.get_field_index("text")
             out = batch.set_column(place, "text", pa.array(texts, pa.string()))
-            yield out.select(docs_columns)
+            yield out.select(["row", "text"])
 
-    docs_columns = docs.columns
-    return found.mapInArrow(cut, docs.schema)
+    return tables.unpacked(found.mapInArrow(cut, texts.schema), docs, F.col("text"))
 
 
 def contamination(spark: SparkSession, base: str) -> DataFrame:

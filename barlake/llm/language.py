@@ -27,6 +27,7 @@ FAMILIES = {
     "romance": ("fr", "es", "it", "pt", "ro", "ca"),
     "slavic": ("ru", "pl", "cs", "uk", "bg", "sk"),
 }
+#: A letter, or a number sign such as ½, which is told apart by isalpha().
 LETTER = re.compile(r"[^\W\d_]")
 TRAINING_ROWS = 4_000
 """Most labelled rows that the machines are fitted on."""
@@ -82,7 +83,7 @@ class LanguageTree:
                 self.pairs[a, b] = fit_svm(x[rows], names[rows] == a)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not LETTER.search(text) or not self.families:
+        if not text or not any(m[0].isalpha() for m in LETTER.finditer(text)) or not self.families:
             return "und", 0.0
         x = np.append(features(text), np.float32(1))
         margins = {f: float(x @ w) for f, w in self.family_machines.items()}

@@ -1,19 +1,26 @@
 """Line deduplication by winnowing over line hashes.
 
-Every run of GRAM lines has a hash, and of each WINDOW neighbouring runs the
-smallest hash is a fingerprint, so two documents that share GRAM + WINDOW - 1
-lines in a row are certain to share one.  A line of LONG_LINE words or more is
-a fingerprint of its own.  So are, for every line, the shortest runs of
-LONG_RUN words or more that start and that end with it: any line of a repeated
-passage of that many words lies in one of them that is repeated too, however few
-lines the passage has.  Each fingerprint is joined to its first place in the
-corpus; the match is extended both ways while the lines stay equal, and the
-later run is deleted.
-
-Lines without a word are part of runs but start none.  Null texts have no
-lines; rows with the same doc_id, or without one, are told apart by a key of
-their own and count as copies in the order of the table; an empty table gives an
-empty result.
+A run of lines that occurred earlier in the corpus is deleted if it has SHORTEST
+lines or more, or LONG_RUN words or more, or is one line of LONG_LINE words.
+
+1. *Fingerprints.*  Every GRAM lines in a row have a hash, and of each window of two
+   neighbouring ones the smaller is a fingerprint.  So two documents that share
+   GRAM + 1 = SHORTEST lines in a row are certain to share one.  Long lines
+   and runs of few lines with LONG_RUN words are fingerprints of their own.
+2. *Positions.*  Fingerprints that occur more than once are joined back to the
+   documents that hold them.
+3. *Extension.*  Those documents are compared piece by piece: each shortest run that
+   would be deleted on its own is looked up at its first place in the corpus.  The
+   later ones overlap to whole runs, extended both ways as far as any earlier
+   document reaches, also where several hold different parts.
+
+Lines without a word are passed over: they neither start, end nor break a run, and go
+where the lines before and after them go.  All work is by rows of single pieces, so it grows with
+the number of lines however often one repeats.
+
+Null texts have no lines; rows with the same doc_id, or without one, are told apart
+by a key of their own and count as copies in the order of the table; an empty table
+gives an empty result; extra columns, whatever their names, stay as they are.
 """
 
 from __future__ import annotations
@@ -23,62 +30,71 @@ from pyspark.sql import functions as F
 
 from barlake.llm import tables
 
-GRAM, WINDOW, LONG_LINE, LONG_RUN = 3, 2, 30, 51
+GRAM, LONG_LINE, LONG_RUN = 3, 30, 51
+SHORTEST = GRAM + 1
+PIECE = "array<struct<hash: bigint, first: int, last: int>>"
 
 
-def _line_of_word() -> Column:
-    """The line of each word by word counts ``w``; of a line's words, LONG_RUN
-    are enough to tell long runs."""
-    return F.flatten(F.transform("w", lambda n, i: F.array_repeat(i, F.least(n, F.lit(LONG_RUN)))))
+def _piece(first: Column, last: Column) -> Column:
+    """A run of lines by its places in ``h``."""
+    return F.struct(F.xxhash64(F.slice("h", first + 1, last - first + 1)).alias("hash"), first.cast("int").alias("first"), last.cast("int").alias("last"))
 
 
-def _long_runs() -> Column:
-    """Array of (hash, place) of the shortest long runs, by line hashes ``h``
-    and the lines of the words ``at``."""
+def _grams(size: int) -> Column:
+    starts = F.when(F.size("h") >= size, F.sequence(F.lit(0), F.size("h") - size))
+    return F.coalesce(F.transform(starts, lambda i: _piece(i, i + (size - 1))), F.array().cast(PIECE))
+
+
+def _long_pieces() -> Column:
+    """Lines of LONG_LINE words, and for every line the shortest runs of LONG_RUN
+    words that start and that end with it.
+
+    ``at`` holds the line of each word; of a line's words, LONG_RUN are enough."""
     last = LONG_RUN - 1
     starts = F.when(F.size("at") > last, F.sequence(F.lit(0), F.size("at") - LONG_RUN)).otherwise(F.array().cast("array<int>"))
     edge = lambda p: ~F.get("at", p).eqNullSafe(F.get("at", p - 1)) | ~F.get("at", p + last).eqNullSafe(F.get("at", p + LONG_RUN))
-    run = lambda p: F.slice("h", F.get("at", p) + 1, F.get("at", p + last) - F.get("at", p) + 1)
-    return F.transform(F.filter(starts, edge), lambda p: F.struct(F.xxhash64(run(p)).alias("hash"), F.get("at", p).alias("place")))
+    runs = F.transform(F.filter(starts, edge), lambda p: _piece(F.get("at", p), F.get("at", p + last)))
+    lines = F.filter(F.transform("w", lambda w, i: F.when(w >= LONG_LINE, _piece(i, i))), lambda x: x.isNotNull())
+    return F.concat(lines, runs)
+
+
+def _repeated(pieces: DataFrame) -> DataFrame:
+    """(hash, place) of the hashes that occur more than once, at their first place."""
+    place = F.struct("doc_id", "row", "first")
+    return pieces.groupBy("hash").agg(F.min(place).alias("place"), F.count("*").alias("n")).where("n > 1").select("hash", "place")
 
 
-def _fingerprints() -> Column:
-    """Array of (hash, place) of a document with line hashes ``h`` and line
-    word counts ``w``."""
-    gram = lambda i: F.xxhash64(*[F.get("h", i + k) for k in range(GRAM)])
-    starts = F.when(F.size("h") >= GRAM, F.sequence(F.lit(0), F.size("h") - GRAM)).otherwise(F.array().cast("array<int>"))
-    grams = F.transform(starts, lambda i: F.struct(gram(i).alias("hash"), i.alias("place")))
-    minima = F.transform("grams", lambda g, i: F.array_min(F.slice("grams", i + 1, WINDOW)))
-    long_lines = F.filter(F.transform("h", lambda h, i: F.when(F.get("w", i) >= LONG_LINE, F.struct(h.alias("hash"), i.alias("place")))),
-                          lambda x: x.isNotNull())
-    return grams, F.concat(F.array_distinct(minima), long_lines, _long_runs())
+def _pieces(hashed: DataFrame, kinds: Column) -> DataFrame:
+    return hashed.select("doc_id", "row", F.explode(kinds).alias("p")).select("doc_id", "row", "p.*")
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
     """(row, doc_id, n_lines, removed) per row of ``docs`` (row, doc_id, text),
     in which ``row`` is unique."""
-    lines = F.split("text", "\n", -1)
-    hashed = tables.stored(docs.select(
-        "row", "doc_id", F.coalesce(F.transform(lines, lambda x: F.xxhash64(x)), F.array().cast("array<bigint>")).alias("h"),
-        F.coalesce(F.transform(lines, lambda x: F.regexp_count(x, F.lit(tables.WORD))), F.array().cast("array<int>")).alias("w")), "line-hashes")
-    grams, prints = _fingerprints()
-    marks = (hashed.withColumns({"grams": grams, "at": _line_of_word()}).select("doc_id", "row", F.explode(prints).alias("f"))
-             .select("doc_id", "row", "f.hash", "f.place"))
-    order = F.struct("doc_id", "row", "place")
-    first = marks.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = (marks.join(first, "hash").where(order > F.col("first"))
-               .groupBy("row", F.col("first.row").alias("source_row"), (F.col("place") - F.col("first.place")).alias("shift"))
-               .agg(F.sort_array(F.collect_set("place")).alias("places")))
-    theirs = hashed.select(F.col("row").alias("source_row"), F.col("h").alias("source_h"))
-    compared = matches.join(hashed.select("row", "h"), "row").join(theirs, "source_row")
-    differs = F.filter(F.sequence(F.lit(-1), F.size("h")), lambda i: (i < 0) | (i >= F.size("h")) | (i < F.col("shift")) | ~F.coalesce(
-        F.get("h", i) == F.get("source_h", i - F.col("shift")), F.lit(False)))
-    runs = compared.withColumn("edges", differs).select("row", F.explode("places").alias("place"), "edges").select(
-        "row", (F.array_max(F.filter("edges", lambda e: e < F.col("place"))) + 1).alias("start"),
-        (F.array_min(F.filter("edges", lambda e: e > F.col("place"))) - 1).alias("end")).distinct()
-    removed = runs.groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end"))))).alias("removed"))
-    return (hashed.select("row", "doc_id", F.size("h").cast("long").alias("n_lines")).join(removed, "row", "left")
-            .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>"))))
+    lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(
+        F.xxhash64(x).alias("h"), F.regexp_count(x, F.lit(tables.WORD)).alias("w"), i.alias("place")))
+    split = docs.select("row", "doc_id", lines.alias("lines"))
+    worded = F.filter("lines", lambda x: x["w"] > 0)
+    #: Stored before its arrays are read place by place: an expression in their stead would be worked out for each place.
+    hashed = tables.stored(
+        split.select("row", "doc_id", F.greatest(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), worded.alias("lines"))
+        .select("row", "doc_id", "n_lines", F.col("lines.h").alias("h"), F.col("lines.w").alias("w"), F.col("lines.place").alias("places")), "line-hashes")
+    of_word = F.flatten(F.transform("w", lambda n, i: F.array_repeat(i, F.least(n, F.lit(LONG_RUN)))))
+
+    below = lambda g, i: F.coalesce(g < F.get("grams", i), F.lit(False))
+    minima = F.filter("grams", lambda g, i: (F.size("grams") == 1) | below(g, i - 1) | below(g, i + 1))
+    prints = _pieces(hashed.withColumns({"grams": _grams(GRAM), "at": of_word}), F.concat(minima, _long_pieces()))
+    holders = prints.join(_repeated(prints).select("hash"), "hash", "left_semi").select("row").distinct()
+
+    pieces = _pieces(hashed.join(holders, "row", "left_semi").withColumn("at", of_word), F.concat(_grams(SHORTEST), _long_pieces()))
+    later = pieces.join(_repeated(pieces), "hash").where(F.struct("doc_id", "row", "first") > F.col("place"))
+    runs = later.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    gone = runs.select("row", F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"]))))).alias("gone"))
+    place = lambda i: F.get("places", i)
+    with_blanks = F.flatten(F.transform("gone", lambda i, k: F.when(
+        F.get("gone", k + 1) == i + 1, F.sequence(place(i), place(i + 1) - 1)).otherwise(F.array(place(i)))))
+    return hashed.select("row", "doc_id", "n_lines", "places").join(gone, "row", "left").select(
+        "row", "doc_id", "n_lines", F.coalesce(with_blanks, F.array().cast("array<int>")).alias("removed"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -89,12 +105,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later repeated runs cut from their texts."""
-    keyed = tables.stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    removed = _repeats(keyed.select(F.col("_row").alias("row"), "doc_id", "text")).where("size(removed) > 0").select(
-        F.col("row").alias("_row"), "removed")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i))
-    joined = keyed.join(removed, "_row", "left")
-    return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(*docs.columns)
+    keyed = tables.stored(tables.packed(docs).withColumn("key", F.monotonically_increasing_id()), "keyed-documents")
+    removed = _repeats(keyed.select(F.col("key").alias("row"), "row.doc_id", "row.text")).where("size(removed) > 0").select(
+        F.col("row").alias("key"), "removed")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda _, i: ~F.array_contains("removed", i))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return tables.unpacked(keyed.join(removed, "key", "left"), docs, text)
 
 
 def line_repeats(spark: SparkSession, base: str) -> DataFrame:

@@ -34,8 +34,8 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(tables.WORD)), F.lit(0)).cast("long")
 
 
-def block_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks)).cast("int")
+def block_of(blocks: int, doc_id: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit("block")), F.lit(blocks)).cast("int")
 
 
 def targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5, cap: float = 2.0) -> DataFrame:
@@ -108,16 +108,13 @@ def split_among_shards(plan: DataFrame, depth: int = 6) -> DataFrame:
 def mix(docs: DataFrame, blocks: int = BLOCKS, depth: int = 6, **shares) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as their block is drawn,
     shard by shard, each shard in a shuffled order."""
-    spread = docs.withColumn("_block", block_of(blocks))
-    sized = spread.select("source", F.col("_block").alias("block"), word_count(F.col("text")).alias("size"))
+    sized = docs.select("source", block_of(blocks).alias("block"), word_count(F.col("text")).alias("size"))
     dealt = tables.stored(split_among_shards(tables.stored(block_plan(sized, blocks, **shares), "mix-plan"), depth), "mix-shards")
-    dealt = dealt.select(F.col("source").alias("_source"), F.col("block").alias("_of"), "copy", F.col("shard").alias("_shard"))
     if dealt.count() <= BROADCAST_ROWS:
         dealt = F.broadcast(dealt)
-    mixed = spread.join(dealt, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of")))
-    return (mixed.repartition("_shard")
-            .sortWithinPartitions("_shard", F.xxhash64("doc_id", F.col("copy"), F.lit("order")))
-            .select(*docs.columns))
+    mixed = tables.packed(docs).join(dealt, F.col("row.source").eqNullSafe(F.col("source")) & (block_of(blocks, "row.doc_id") == F.col("block")))
+    ordered = mixed.repartition("shard").sortWithinPartitions("shard", F.xxhash64("row.doc_id", "copy", F.lit("order")))
+    return tables.unpacked(ordered, docs)
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,9 @@ a small parser expands to the boundaries of an email address, network address,
 card, phone or bank account number or URL and validates it.  A text without anchors is read once and left alone.
 
 Spans are in code points with an exclusive end.  Within a kind they do not
-overlap; the leftmost one wins.  Null and empty texts have no spans.
+overlap; the leftmost one wins.  Null and empty texts have no spans.  Every row
+gives one row, also where rows or ids repeat; an empty table gives an empty
+result; columns other than doc_id and text are not read.
 """
 
 from __future__ import annotations
@@ -87,7 +89,7 @@ def find_spans(text: str, automaton) -> list[tuple[str, int, int]]:
             region = NUMBERS.match(text, at)
             done[kind] = end = region.end()
             for m in IP.finditer(text, at, end):
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+                if all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in m[0].split("."))):
                     spans["ip"].append(m.span())
             for m in CARD.finditer(text, at, end) if end - at >= 16 else ():
                 digits = m[0].replace(" ", "").replace("-", "")

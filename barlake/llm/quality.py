@@ -5,13 +5,18 @@ every rule costs and how much it rejects, then asks the rules in order of
 rejections per second; a document leaves at the first rule that it fails.  The
 order changes the time only: a document is kept when no rule rejects it.
 
-Null and empty texts have no words and fail the length rule.
+Null and empty texts have no words and fail the length rule.  Every row is judged
+by itself, also where rows or ids repeat; an empty table gives an empty result;
+extra columns, whatever their names, stay as they are.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +30,24 @@ SAMPLE_ROWS = 2_000
 
 @dataclass(frozen=True)
 class Rule:
-    """``measures`` names the columns of ``with_measures`` that it reads."""
+    """``fails`` tells from the named measures, given by name, whether a document
+    fails."""
 
     name: str
-    fails: str
     measures: tuple[str, ...]
+    fails: Callable[[dict[str, Column]], Column]
 
 
 RULES = (
-    Rule("short", "n_words < 50", ("n_words",)),
-    Rule("repeated_words", "100 * n_repeat_words > 50 * n_words", ("n_words", "n_repeat_words")),
-    Rule("symbols", "100 * n_symbols > 25 * n_words", ("n_words", "n_symbols")),
-    Rule("shouting", "100 * n_shouts > 20 * n_words", ("n_words", "n_shouts")),
-    Rule("repeated_lines", "n_dup_lines > 3 and 100 * n_dup_lines > 30 * n_lines", ("n_lines", "n_dup_lines")),
-    Rule("word_length", "word_chars < 2 * n_words or word_chars > 30 * n_words", ("n_words", "word_chars")),
+    Rule("short", ("n_words",), lambda m: m["n_words"] < 50),
+    Rule("repeated_words", ("n_words", "n_repeat_words"), lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
+    Rule("symbols", ("n_words", "n_symbols"), lambda m: 100 * m["n_symbols"] > 25 * m["n_words"]),
+    Rule("shouting", ("n_words", "n_shouts"), lambda m: 100 * m["n_shouts"] > 20 * m["n_words"]),
+    Rule("repeated_lines", ("n_dup_lines", "n_lines"), lambda m: (m["n_dup_lines"] > 3) & (100 * m["n_dup_lines"] > 30 * m["n_lines"])),
+    Rule("word_length", ("n_words", "word_chars"), lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 30 * m["n_words"])),
 )
 BASE_RULES = ("short", "repeated_words")
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -62,15 +69,10 @@ def measure(name: str) -> Column:
     }[name]()
 
 
-def with_measures(docs: DataFrame, names) -> DataFrame:
-    """``docs`` with the named measures of its texts, as struct ``_m``."""
-    return docs.withColumn("_m", F.struct(*[measure(n).alias(n) for n in sorted(names)]))
-
-
-def _bound(value: Column, body) -> Column:
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often it is used and
     wherever the optimizer moves the expression."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    return F.get(F.transform(F.array(value), lambda x: body(x)), F.lit(0))
 
 
 def words_of(text: Column) -> Column:
@@ -103,53 +105,78 @@ def repeated_words(text: Column) -> Column:
     return F.coalesce(count, F.lit(0)).cast("long")
 
 
+def _seconds(sample: DataFrame, value: Column) -> float:
+    """Least of two times that a value takes over the sample."""
+    times = []
+    for _ in range(2):
+        began = time.perf_counter()
+        sample.agg(F.sum(value)).collect()
+        times.append(time.perf_counter() - began)
+    return min(times)
+
+
 def cascade_order(docs: DataFrame, rules=RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by rejections per second on a sample, best first."""
+    """Rules by rejections per second on a sample, best first.
+
+    A measure that an earlier rule took costs a later one nothing, and a text that
+    an earlier rule rejects is no rejection of a later one, so the rules are chosen
+    one by one."""
     rows = docs.count()
     if not rows:
         return list(rules)
-    sample = docs.select("text").sample(min(1.0, sample_rows / rows), seed=7).cache()
-    sample.count()
-    scores = {}
-    for rule in rules:
-        began = time.perf_counter()
-        failed = with_measures(sample, rule.measures).where(_rejects(rule)).count()
-        scores[rule.name] = failed / (time.perf_counter() - began)
+    sample = docs.select("text").sample(min(1.0, sample_rows / rows), seed=7).repartition(1).cache()
+    start_up = _seconds(sample, F.length("text"))
+    names = sorted({name for rule in rules for name in rule.measures})
+    cost = {name: max(1e-4, _seconds(sample, measure(name)) - start_up) for name in names}
+    measured = sample.select(*[measure(name).alias(name) for name in names])
+    left = [set(r.failed) for r in measured.select(F.array_compact(F.array(*[
+        F.when(rule.fails({n: F.col(n) for n in names}), rule.name) for rule in rules])).alias("failed")).collect()]
     sample.unpersist()
-    return sorted(rules, key=lambda r: -scores[r.name])
+    order, taken = [], set()
+    while len(order) < len(rules):
+        gain = lambda rule: sum(rule.name in failed for failed in left) / (1e-4 + sum(cost[m] for m in rule.measures if m not in taken))
+        best = max((rule for rule in rules if rule not in order), key=gain)
+        order.append(best)
+        taken |= set(best.measures)
+        left = [failed for failed in left if best.name not in failed]
+    return order
 
 
-def _rejects(rule: Rule) -> Column:
-    text = rule.fails
-    for name in sorted(rule.measures, key=len, reverse=True):
-        text = text.replace(name, f"_m.{name}")
-    return F.expr(text)
+def first_failed(rules: list[Rule], known: dict[str, Column] | None = None) -> Column:
+    """Name of the first rule that a text fails, or null.
 
+    The rules are nested conditions: a measure is taken once, when the first rule
+    that needs it is reached, and not at all for texts that left before.  ``known``
+    holds measures that are there already."""
+    known = known or {}
+    if not rules:
+        return F.lit(None).cast("string")
+    for name in rules[0].measures:
+        if name not in known:
+            return _bound(measure(name), partial(_with_measure, rules, known, name))
+    return F.when(rules[0].fails(known), F.lit(rules[0].name)).otherwise(first_failed(rules[1:], known))
 
-def passing(docs: DataFrame, rules=RULES) -> DataFrame:
-    """The documents that no rule rejects.
 
-    Each rule filters what the rules before it left, and a measure is taken
-    only when a rule that needs it is reached.
-    """
-    kept = docs
-    for rule in cascade_order(docs, rules):
-        kept = with_measures(kept, rule.measures).where(~_rejects(rule)).drop("_m")
-    return kept.select(*docs.columns)
+def _with_measure(rules: list[Rule], known: dict[str, Column], name: str, value: Column) -> Column:
+    return first_failed(rules, {**known, name: value})
+
+
+def passing(docs: DataFrame, rules=RULES) -> DataFrame:
+    """The documents that no rule rejects."""
+    return docs.where(first_failed(cascade_order(docs, rules)).isNull())
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Measures of every document and whether the cascade keeps it."""
+    """Base measures of every document and whether the cascade keeps it; the other
+    measures are taken only where a rule that needs them is reached."""
     docs = tables.documents(spark, base).select("doc_id", "text")
     order = cascade_order(docs)
-    measured = with_measures(docs, {m for r in RULES for m in r.measures})
-    verdict = F.lit(None).cast("string")
-    for rule in reversed(order):
-        verdict = F.when(_rejects(rule), F.lit(rule.name)).otherwise(verdict)
-    base_failed = F.lit(False)
-    for rule in RULES:
-        if rule.name in BASE_RULES:
-            base_failed = base_failed | _rejects(rule)
-    return measured.select(
-        "doc_id", *[F.col(f"_m.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        base_failed.alias("base_failed"), verdict.isNull().alias("kept"))
+
+    def verdict(measures):
+        known = {name: measures[name] for name in BASE_MEASURES}
+        base_failed = reduce(or_, [rule.fails(known) for rule in RULES if rule.name in BASE_RULES])
+        return F.struct(*[known[name].alias(name) for name in BASE_MEASURES], base_failed.alias("base_failed"),
+                        first_failed(order, known).isNull().alias("kept"))
+
+    found = docs.select("doc_id", _bound(F.struct(*[measure(name).alias(name) for name in BASE_MEASURES]), verdict).alias("found"))
+    return found.select("doc_id", "found.*")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.sinks.lake import materialize
 from barlake.sources.tables import read_table
@@ -31,6 +32,17 @@ def conversations(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "conversations")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one struct column ``row``, so that columns added beside it
+    clash with none of the table's own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` from ``row``, with another ``text`` if given."""
+    return rows.select(*[(text if c == "text" and text is not None else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a stage to the shared checkpoint folder and read it back, so that
     a lost executor costs only a re-read."""
