@@ -170,13 +170,11 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Base measures of every document and whether the cascade keeps it; the other
     measures are taken only where a rule that needs them is reached."""
     docs = tables.documents(spark, base).select("doc_id", "text")
-    order = cascade_order(docs)
+    return with_verdict(docs, cascade_order(docs))
 
-    def verdict(measures):
-        known = {name: measures[name] for name in BASE_MEASURES}
-        base_failed = reduce(or_, [rule.fails(known) for rule in RULES if rule.name in BASE_RULES])
-        return F.struct(*[known[name].alias(name) for name in BASE_MEASURES], base_failed.alias("base_failed"),
-                        first_failed(order, known).isNull().alias("kept"))
 
-    found = docs.select("doc_id", _bound(F.struct(*[measure(name).alias(name) for name in BASE_MEASURES]), verdict).alias("found"))
-    return found.select("doc_id", "found.*")
+def with_verdict(docs: DataFrame, order: list[Rule]) -> DataFrame:
+    known = {name: F.col(f"m.{name}") for name in BASE_MEASURES}
+    base_failed = reduce(or_, [rule.fails(known) for rule in RULES if rule.name in BASE_RULES])
+    measured = docs.select("doc_id", "text", F.struct(*[measure(name).alias(name) for name in BASE_MEASURES]).alias("m"))
+    return measured.select("doc_id", "m.*", base_failed.alias("base_failed"), first_failed(order, known).isNull().alias("kept"))

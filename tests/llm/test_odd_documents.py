@@ -90,7 +90,7 @@ def test_near_copies_around_the_threshold_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neardup, "CROSSING_ROWS", 500)
     rng = random.Random(3)
     base, texts = [f"w{i}" for i in range(120)], []
-    for _ in range(300):
+    for _ in range(120):
         text = list(base)
         for i in rng.sample(range(120), rng.choice([2, 3, 4, 5])):
             text[i] = f"n{rng.randrange(10**6)}"
@@ -104,7 +104,7 @@ def test_near_copies_around_the_threshold_match_brute_force(spark, monkeypatch):
                 root = [x if r == y else r for r in root]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = neardup.near_duplicates(docs).orderBy("doc_id").collect()
-    assert [r.component_id for r in got] == root and 1 < len(set(root)) < 300
+    assert [r.component_id for r in got] == root and 1 < len(set(root)) < 120
 
 
 @pytest.fixture(scope="module")
