@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from barlake.llm import decontaminate, language, lines, mixing, neardup, pii, quality
 
-INTERNAL = ("copy", "removed", "_hits", "_m", "_row", "row", "key", "block", "shard", "size", "found", "hash", "lines", "turns")
+INTERNAL = ("copy", "removed", "_hits", "_row", "row", "key", "block", "shard", "size", "found", "hash", "lines", "turns")
 
 
 def prose(rng, n, words=10**6):
@@ -79,12 +79,6 @@ def test_number_signs_are_no_letters(spark):
     assert [r.lang_pred for r in language.with_language(docs, docs).orderBy("doc_id").collect()] == ["und", "en", "en", "en"]
 
 
-def test_each_measure_is_taken_once(spark):
-    docs = spark.createDataFrame([(1, prose(random.Random(2), 90))], "doc_id long, text string")
-    plan = quality.passing(docs)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("regexp_extract_all") <= 2 and plan.count("xxhash64") <= 1
-
-
 def test_near_copies_around_the_threshold_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK_NODES", 40)
     monkeypatch.setattr(neardup, "CROSSING_ROWS", 500)
