@@ -1,17 +1,18 @@
 """Data-quality checks over landed files and bar series.
 
-File checks are one grouped aggregation per file over its bound lines;
-every count is a ``count_if`` so a file is scanned once for all checks.
+All file checks, and the ingest, read the landed lines once: one shuffle brings
+a file's lines together, and the header, the repeated dates and the verdict on
+the file are windows over them.  A file has at most one line per trading day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.scalars import parse_day, parse_decimal, truncate_to_long
 from barlake.sources.landed import (
-    EXPECTED_COLUMNS, PRICE_COLUMNS, REQUIRED_COLUMNS, VALUE_COLUMNS, all_files, data_lines, expected_array,
+    EXPECTED_COLUMNS, PRICE_COLUMNS, REQUIRED_COLUMNS, VALUE_COLUMNS, all_files, bound_lines, expected_array,
     field, has_column, headers, joined_sorted,
 )
 
@@ -20,7 +21,7 @@ MISSING_TOKENS = ("", "nan", "N/A")
 
 def _missing(name: str) -> F.Column:
     v = field(name)
-    return has_column(name) & (v.isNull() | v.isin(list(MISSING_TOKENS)))
+    return F.col("fields").isNotNull() & has_column(name) & (v.isNull() | v.isin(list(MISSING_TOKENS)))
 
 
 def _num(name: str) -> F.Column:
@@ -28,50 +29,40 @@ def _num(name: str) -> F.Column:
 
 
 def file_checks(lines: DataFrame) -> DataFrame:
-    """Per file with a header: column, ticker, duplicate-date, missing-value
-    and price-sanity issue counts."""
-    hdr = headers(lines)
-    dl = data_lines(lines, hdr)
-    date_text = field("Date")
-    # copies of one Date text within a file: counted on (file, date) groups
-    dates = dl.filter(has_column("Date") & date_text.isNotNull()).groupBy("file_path", date_text.alias("d")).agg(
-        F.count("*").alias("n")
-    )
-    dup = dates.groupBy("file_path").agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("dups"))
-    tick = field("Ticker")
-    per_line = dl.select(
-        "file_path",
-        F.when(tick.isNotNull() & (tick != ""), tick).alias("tick"),
+    """Per file: column, ticker, duplicate-date, missing-value and price-sanity
+    issue counts; ``header`` is NULL for a file without one."""
+    tick, date_text = field("Ticker"), field("Date")
+    per_line = bound_lines(lines).select(
+        "file_path", "stem", "header", date_text.alias("day"),
+        F.when(tick != "", tick).alias("tick"),
         sum((F.coalesce(_missing(c).cast("int"), F.lit(0)) for c in VALUE_COLUMNS), F.lit(0)).alias("miss"),
         sum((F.coalesce((_num(c) < 0).cast("int"), F.lit(0)) for c in PRICE_COLUMNS), F.lit(0)).alias("neg"),
         F.coalesce(_num("High") < _num("Low"), F.lit(False)).alias("hbl"),
         F.coalesce(_num("Volume") == 0, F.lit(False)).alias("zv"),
     )
-    agg = per_line.groupBy("file_path").agg(
+    # lines that share their Date text; the file's rows are together already
+    copies = F.count("day").over(Window.partitionBy("file_path", "day"))
+    checks = per_line.withColumn("copies", copies).groupBy("file_path").agg(
+        F.first("stem").alias("stem"), F.first("header").alias("header"),
         F.collect_set("tick").alias("ticks"),
-        F.sum("miss").alias("missing_values"),
-        F.sum("neg").alias("negative_prices"),
+        F.count_if(F.col("copies") > 1).alias("duplicate_date_lines"),
+        F.sum("miss").cast("bigint").alias("missing_values"),
+        F.sum("neg").cast("bigint").alias("negative_prices"),
         F.count_if("hbl").alias("high_below_low"),
         F.count_if("zv").alias("zero_volume"),
     )
-    out = hdr.join(agg, "file_path", "left").join(dup, "file_path", "left")
-    ticks = F.coalesce(F.col("ticks"), F.array().cast("array<string>"))
     status = (
-        F.when(~F.array_contains(F.col("header"), F.lit("Ticker")), "absent")
-        .when(F.size(ticks) > 1, "mixed")
-        .when((F.size(ticks) == 1) & (F.element_at(ticks, 1) != F.col("stem")), "mismatch")
+        F.when(~F.array_contains("header", "Ticker"), "absent")
+        .when(F.size("ticks") > 1, "mixed")
+        .when((F.size("ticks") == 1) & (F.get("ticks", 0) != F.col("stem")), "mismatch")
         .otherwise("ok")
     )
-    return out.select(
+    return checks.select(
         "file_path", "stem", "header",
         joined_sorted(F.array_except(expected_array(), F.col("header"))).alias("missing_columns"),
         joined_sorted(F.array_except(F.col("header"), expected_array())).alias("extra_columns"),
         status.alias("ticker_status"),
-        F.coalesce(F.col("dups"), F.lit(0)).cast("bigint").alias("duplicate_date_lines"),
-        F.coalesce(F.col("missing_values"), F.lit(0)).cast("bigint").alias("missing_values"),
-        F.coalesce(F.col("negative_prices"), F.lit(0)).cast("bigint").alias("negative_prices"),
-        F.coalesce(F.col("high_below_low"), F.lit(0)).cast("bigint").alias("high_below_low"),
-        F.coalesce(F.col("zero_volume"), F.lit(0)).cast("bigint").alias("zero_volume"),
+        "duplicate_date_lines", "missing_values", "negative_prices", "high_below_low", "zero_volume",
     )
 
 
@@ -82,7 +73,7 @@ REPORT_COLUMNS = (
 
 
 def validate_ticker_files(lines: DataFrame) -> DataFrame:
-    return file_checks(lines).select(*REPORT_COLUMNS)
+    return file_checks(lines).where("header is not null").select(*REPORT_COLUMNS)
 
 
 def schema_census(lines: DataFrame) -> DataFrame:
@@ -107,20 +98,10 @@ def schema_census(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_passes(checks: DataFrame) -> DataFrame:
-    return checks.select(
-        "file_path", "stem",
-        ((F.col("missing_columns") == "") & (F.col("ticker_status") == "ok")).alias("passes"),
-    )
-
-
 def good_tickers(lines: DataFrame) -> DataFrame:
     """Stems all of whose files have the full header and a matching ticker."""
-    files = all_files(lines)
-    passes = file_passes(file_checks(lines))
-    j = files.join(passes.select("file_path", "passes"), "file_path", "left")
-    g = j.groupBy(F.col("stem").alias("ticker")).agg(F.bool_and(F.coalesce("passes", F.lit(False))).alias("ok"))
-    return g.filter("ok").select("ticker")
+    passes = F.coalesce((F.col("missing_columns") == "") & (F.col("ticker_status") == "ok"), F.lit(False))
+    return file_checks(lines).groupBy(F.col("stem").alias("ticker")).agg(F.bool_and(passes).alias("ok")).where("ok").select("ticker")
 
 
 ISSUES = (
@@ -130,44 +111,31 @@ ISSUES = (
 
 
 def file_issues(lines: DataFrame) -> DataFrame:
-    """(file_path, stem, issue) for every issue a file shows."""
-    files = all_files(lines)
-    checks = file_checks(lines)
-    j = files.join(checks.drop("stem"), "file_path", "left")
-    has_header = F.col("header").isNotNull()
-    flags = F.array(
-        F.when(~has_header, "empty_file"),
-        F.when(F.col("missing_columns") != "", "missing_columns"),
-        F.when(F.col("extra_columns") != "", "extra_columns"),
-        F.when(F.col("ticker_status") == "absent", "ticker_absent"),
-        F.when(F.col("ticker_status") == "mixed", "ticker_mixed"),
-        F.when(F.col("ticker_status") == "mismatch", "ticker_mismatch"),
-        F.when(F.col("duplicate_date_lines") > 0, "duplicate_dates"),
-        F.when(F.col("missing_values") > 0, "missing_values"),
-        F.when(F.col("negative_prices") > 0, "negative_prices"),
-        F.when(F.col("high_below_low") > 0, "high_below_low"),
-        F.when(F.col("zero_volume") > 0, "zero_volume"),
-    )
-    return j.select("file_path", "stem", F.explode(F.array_compact(flags)).alias("issue"))
-
-
-def validation_summary(lines: DataFrame, spark) -> DataFrame:
-    issues = file_issues(lines)
-    total = lines.select("file_path").distinct().count()
-    counts = issues.groupBy("issue").agg(F.countDistinct("file_path").alias("files"))
-    names = spark.createDataFrame([(i, n) for n, i in enumerate(ISSUES)], "issue string, ord int")
-    out = names.join(F.broadcast(counts), "issue", "left")
-    files = F.coalesce(F.col("files"), F.lit(0)).cast("bigint")
-    return out.orderBy("ord").select(
-        "issue", files.alias("files"), F.round(files * 100.0 / F.lit(max(total, 1)), 2).alias("pct")
-    )
+    """(file_path, stem, issues) with the names of all issues a file shows."""
+    status = F.col("ticker_status")
+    shown = {
+        "missing_columns": F.col("missing_columns") != "", "extra_columns": F.col("extra_columns") != "",
+        "ticker_absent": status == "absent", "ticker_mixed": status == "mixed", "ticker_mismatch": status == "mismatch",
+        "duplicate_dates": F.col("duplicate_date_lines") > 0,
+        **{c: F.col(c) > 0 for c in ("missing_values", "negative_prices", "high_below_low", "zero_volume")},
+    }
+    found = F.array_compact(F.array(*[F.when(shown[i], i) for i in ISSUES if i in shown]))
+    issues = F.when(F.col("header").isNull(), F.array(F.lit("empty_file"))).otherwise(found)
+    return file_checks(lines).select("file_path", "stem", issues.alias("issues"))
+
+
+def validation_summary(lines: DataFrame) -> DataFrame:
+    """Files per issue and their share of all files, in the order of ``ISSUES``."""
+    counts = file_issues(lines).agg(F.count("*").alias("total"), *[F.count_if(F.array_contains("issues", i)).alias(i) for i in ISSUES])
+    rows = F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).alias("files")) for i in ISSUES])
+    return counts.select("total", F.inline(rows)).select(
+        "issue", "files", F.round(F.col("files") * 100.0 / F.greatest("total", F.lit(1)), 2).alias("pct"))
 
 
 def problem_tickers(lines: DataFrame) -> DataFrame:
-    issues = file_issues(lines).select("issue", F.col("stem").alias("ticker"))
-    per = issues.distinct()
-    anyone = issues.select(F.lit("any").alias("issue"), "ticker").distinct()
-    return per.unionByName(anyone)
+    """(issue, ticker), with the issue ``any`` for each ticker that has one."""
+    issues = file_issues(lines).where(F.size("issues") > 0)
+    return issues.select(F.explode(F.array_append("issues", "any")).alias("issue"), F.col("stem").alias("ticker")).distinct()
 
 
 def missing_tickers(symbols: DataFrame, lines: DataFrame) -> DataFrame:
@@ -194,53 +162,36 @@ def partition_profile(lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- ingest
 
-def ingest_landed_files(lines: DataFrame):
-    """Typed bars from accepted files and a reject list (file, first reason).
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Typed bars of all accepted files, and the first line of every file with
+    the ``reason`` for which the file is rejected, if any.
 
     A file is rejected whole if it has no header, lacks a required column,
     or keeps a line with a missing field, an invalid date or a non-numeric
     price or volume.  Lines longer than their header are skipped.
     """
-    files = all_files(lines)
-    hdr = headers(lines)
-    dl = data_lines(lines, hdr)
-    kept = dl.filter(F.size("fields") <= F.size("header"))
-    bad_value = sum(
-        ((field(c).isNotNull() & parse_decimal(field(c)).isNull()).cast("int") for c in VALUE_COLUMNS), F.lit(0)
-    ) > 0
-    reason = (
-        F.when(F.size("fields") < F.size("header"), "missing field")
-        .when(parse_day(field("Date")).isNull(), "invalid date")
-        .when(bad_value, "invalid number")
-    )
-    line_reasons = kept.select("file_path", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    first_line_reason = line_reasons.groupBy("file_path").agg(
-        F.min(F.struct("line_no", "reason")).alias("r")
-    ).select("file_path", F.col("r.reason").alias("line_reason"))
-    missing_req = F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.col("header"))
-    header_reason = hdr.select(
-        "file_path",
-        F.when(F.size(missing_req) > 0, F.concat(F.lit("missing column "), F.element_at(missing_req, 1)))
-        .alias("header_reason"),
-    )
-    outcome = files.join(header_reason, "file_path", "left").join(first_line_reason, "file_path", "left")
-    has_header = files.join(hdr.select("file_path", F.lit(True).alias("hh")), "file_path", "left")
-    outcome = outcome.join(has_header.select("file_path", "hh"), "file_path", "left")
-    outcome = outcome.select(
-        "file_path", "stem",
-        F.when(F.col("hh").isNull(), "no header")
-        .otherwise(F.coalesce("header_reason", "line_reason")).alias("reason"),
-    )
-    rejects = outcome.filter(F.col("reason").isNotNull())
-    accepted = kept.join(rejects.select("file_path"), "file_path", "left_anti")
+    whole_file = Window.partitionBy("file_path")
+    bad_value = F.lit(False)
+    for c in VALUE_COLUMNS:
+        bad_value = bad_value | (field(c).isNotNull() & parse_decimal(field(c)).isNull())
+    is_bar = F.coalesce(F.size("fields") <= F.size("header"), F.lit(False)) & F.col("fields").isNotNull()
+    line_reason = F.when(F.col("is_bar"), F.when(F.size("fields") < F.size("header"), "missing field")
+                         .when(parse_day(field("Date")).isNull(), "invalid date")
+                         .when(bad_value, "invalid number"))
+    first_reason = F.min(F.when(F.col("line_reason").isNotNull(), F.struct("line_no", "line_reason"))).over(whole_file)["line_reason"]
+    lacking = F.get(F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.col("header")), F.lit(0))
+    reason = F.when(F.col("header").isNull(), "no header").otherwise(F.coalesce(F.concat(F.lit("missing column "), lacking), first_reason))
+    judged = (bound_lines(lines).withColumn("is_bar", is_bar).withColumn("line_reason", line_reason)
+              .withColumn("starts_file", F.col("line_no") == F.min("line_no").over(whole_file)).withColumn("reason", reason)
+              .where("starts_file or (is_bar and reason is null)"))
     tick = field("Ticker")
 
     def optional(name: str, default) -> F.Column:
         return F.when(has_column(name), parse_decimal(field(name))).otherwise(F.lit(default).cast("double"))
 
-    rows = accepted.select(
+    return judged.select(
         "file_path", "line_no",
-        F.when(tick.isNotNull() & (tick != ""), tick).otherwise(F.col("stem")).alias("ticker"),
+        F.when(tick != "", tick).otherwise(F.col("stem")).alias("ticker"),
         parse_day(field("Date")).alias("trade_date"),
         _num("Open").alias("open"), _num("High").alias("high"), _num("Low").alias("low"),
         _num("Close").alias("close"),
@@ -248,9 +199,23 @@ def ingest_landed_files(lines: DataFrame):
         optional("Dividends", 0.0).alias("dividends"),
         optional("Stock Splits", 0.0).alias("stock_splits"),
         optional("Capital Gains", None).alias("capital_gains"),
-        "landed_at",
+        "landed_at", "starts_file", "is_bar", "reason",
     )
-    return rows, rejects.select("file_path", "reason")
+
+
+def accepted_bars(judged: DataFrame) -> DataFrame:
+    return judged.where("is_bar and reason is null").drop("starts_file", "is_bar", "reason")
+
+
+def rejected_files(judged: DataFrame) -> DataFrame:
+    """(file_path, reason) of each rejected file, with its first reason."""
+    return judged.where("starts_file and reason is not null").select("file_path", "reason").distinct()
+
+
+def ingest_landed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed bars from accepted files and a reject list (file, first reason)."""
+    judged = judged_lines(lines)
+    return accepted_bars(judged), rejected_files(judged)
 
 
 # --------------------------------------------------------- calendar and flat

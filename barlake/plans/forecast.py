@@ -6,7 +6,7 @@ from barlake.report import report
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import forecast as FC
-from barlake.plans.market import series
+from barlake.plans.market import LATEST_BARS_SQL, series
 from barlake.sources import tables as T
 
 
@@ -68,3 +68,24 @@ WITH p AS (
 SELECT model, split, count(*) AS n, avg(-ln(least(greatest(p, 1e-7), 1 - 1e-7))) AS loss FROM p
 GROUP BY model, split
 """
+
+LAG_ROWS_SQL = f"""
+WITH {LATEST_BARS_SQL},
+lagged AS (SELECT ticker, trade_date AS target_date, lag(close, 3) OVER days AS lag_3, lag(close, 2) OVER days AS lag_2,
+                  lag(close) OVER days AS lag_1, close AS target, row_number() OVER days AS day
+           FROM series WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)),
+kept AS (SELECT * EXCLUDE (day) FROM lagged WHERE day > 3),
+placed AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY target_date) AS position,
+                  count(*) OVER (PARTITION BY ticker) AS n FROM kept),
+parts AS (SELECT *, CASE WHEN position <= floor(n * 0.8::DOUBLE) THEN 'train'
+                         WHEN position <= floor(n * 0.9::DOUBLE) THEN 'val' ELSE 'test' END AS split FROM placed)"""
+
+LAG_FEATURES_SQL = f"{LAG_ROWS_SQL} SELECT * FROM kept"
+
+CHRONOLOGICAL_SPLIT_SQL = f"{LAG_ROWS_SQL} SELECT ticker, target_date, position, split FROM parts"
+
+MINMAX_SCALE_SQL = f"""{LAG_ROWS_SQL},
+ranges AS (SELECT *, min(target) FILTER (split = 'train') OVER (PARTITION BY ticker) AS lo,
+                  max(target) FILTER (split = 'train') OVER (PARTITION BY ticker) AS hi FROM parts)
+SELECT ticker, target_date, split, target, lo, hi, CASE WHEN hi <> lo THEN (target - lo) / (hi - lo) END AS scaled FROM ranges
+"""

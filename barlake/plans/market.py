@@ -479,3 +479,51 @@ r AS (SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY volume
         AS INTEGER) AS rank, trade_date, CAST(volume AS DOUBLE) AS value FROM bars WHERE volume IS NOT NULL)
 SELECT * FROM r WHERE rank <= 5
 """
+
+CANDLES_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT date_trunc('month', trade_date)::DATE AS period_start, arg_min(open, trade_date) AS open, max(high) AS high,
+       min(low) AS low, arg_max(close, trade_date) AS close, sum(volume)::BIGINT AS volume, count(*) AS bars
+FROM bars WHERE ticker = '^QIX' AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+GROUP BY 1
+"""
+
+PAIR_CORRELATION_SQL = f"""
+WITH {LATEST_BARS_SQL},
+pairs AS (SELECT a.trade_date, a.close AS close_a, b.close AS close_b FROM series a JOIN series b USING (trade_date)
+          WHERE a.ticker = 'ETSA' AND b.ticker = 'FRDE.T')
+SELECT *, (SELECT CASE WHEN count(*) >= 2 AND stddev_pop(close_a) > 0 AND stddev_pop(close_b) > 0
+                       THEN corr(close_a, close_b) END FROM pairs) AS correlation
+FROM pairs
+"""
+
+CONSISTENT_GROWTH_SQL = f"""
+WITH {LATEST_BARS_SQL},
+months AS (SELECT ticker, month(trade_date) AS m, arg_max(close, trade_date) AS last
+           FROM series WHERE year(trade_date) = 2024 GROUP BY ticker, m),
+steps AS (SELECT *, last <= lag(last) OVER (PARTITION BY ticker ORDER BY m) AS fell FROM months)
+SELECT ticker, arg_min(last, m) AS first_close, arg_max(last, m) AS last_close
+FROM steps GROUP BY ticker HAVING count(*) = 12 AND count(*) FILTER (fell) = 0
+"""
+
+SLICE_BARS_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, trade_date, open, high, low, close, volume FROM bars ORDER BY trade_date DESC, ticker LIMIT 10000
+"""
+
+TICKER_HISTORY_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT trade_date, open, high, low, close FROM bars
+WHERE ticker = 'ETSA' AND trade_date BETWEEN DATE '2025-10-01' AND DATE '2025-11-28'
+"""
+
+BARS_YEAR_RANGE_SQL = f"""
+WITH {LATEST_BARS_SQL}
+SELECT ticker, trade_date, open, high, low, close, volume FROM bars WHERE year(trade_date) IN (2023, 2024)
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT DISTINCT 'ticker' AS kind, ticker AS value FROM daily_bars WHERE ticker IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'year', strftime(trade_date, '%Y') FROM daily_bars WHERE ticker IS NOT NULL AND trade_date IS NOT NULL
+"""

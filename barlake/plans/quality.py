@@ -10,7 +10,7 @@ from barlake.operators import bars as B
 from barlake.operators import quality as Q
 from barlake.operators.ranking import top_k
 from barlake.session import fresh_dir, use_utc
-from barlake.sinks.lake import publish_table
+from barlake.sinks.lake import materialize, publish_table
 from barlake.sources import tables as T
 from barlake.sources.landed import read_csv_tree
 
@@ -42,7 +42,7 @@ def good_tickers(spark: SparkSession, base: str, list_dir: str | None = None) ->
 
 
 def validation_summary(spark: SparkSession, base: str, report_dir: str | None = None) -> DataFrame:
-    summary = Q.validation_summary(_lines(spark, base), spark)
+    summary = Q.validation_summary(_lines(spark, base))
     out = report_dir or fresh_dir(spark, "reports", "validation_summary")
     summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out}/csv")
     summary.coalesce(1).write.mode("errorifexists").json(f"{out}/json")
@@ -69,14 +69,13 @@ def partition_profile(spark: SparkSession, base: str) -> DataFrame:
 def ingest_landed_files(spark: SparkSession, base: str, table: str | None = "landed_bars") -> DataFrame:
     """Consolidate accepted files into one Parquet table, which also keeps when
     each line landed, write the reject list and report valid files, invalid files and rows written."""
-    lines = _lines(spark, base)
-    rows, rejects = Q.ingest_landed_files(lines)
+    judged = Q.judged_lines(_lines(spark, base))
     if not table:
-        return rows.drop("landed_at")
-    written = publish_table(spark, rows, table)
-    rej = publish_table(spark, rejects, f"{table}_rejects")
-    files = lines.select("file_path").distinct().count()
-    bad = rej.count()
+        return Q.accepted_bars(judged).drop("landed_at")
+    judged = materialize(spark, judged, "judged-lines")
+    written = publish_table(spark, Q.accepted_bars(judged), table)
+    bad = publish_table(spark, Q.rejected_files(judged), f"{table}_rejects").count()
+    files = judged.where("starts_file").select("file_path").distinct().count()
     report(f"ingest_landed_files: {files - bad} valid files, {bad} invalid files, {written.count()} rows")
     return written.drop("landed_at")
 
@@ -171,3 +170,14 @@ SELECT CASE WHEN regexp_extract(file_path, '^(.*)/[^/]*$', 1) LIKE '%run=%'
        count(DISTINCT file_path) AS files, count(*) AS rows
 FROM landed_lines GROUP BY 1
 """
+
+SCHEMA_CENSUS_SQL = """
+WITH expected AS (SELECT ['Close', 'Date', 'Dividends', 'High', 'Low', 'Open', 'Stock Splits', 'Ticker', 'Volume'] AS wanted),
+headers AS (SELECT list_sort(string_split(regexp_replace(line, '\\r$', ''), ',')) AS names
+            FROM landed_lines WHERE line_no = 1 AND line IS NOT NULL)
+SELECT array_to_string(names, ',') AS columns, count(*) AS files,
+       round(count(*) * 100.0 / (SELECT count(*) FROM headers), 2) AS pct, names = wanted AS matches_expected,
+       array_to_string([x FOR x IN wanted IF NOT list_contains(names, x)], ',') AS missing,
+       array_to_string([x FOR x IN names IF NOT list_contains(wanted, x)], ',') AS extra
+FROM headers, expected GROUP BY names, wanted
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +129,20 @@ def all_files(lines: DataFrame) -> DataFrame:
     return lines.select("file_path").distinct().select("file_path", file_stem("file_path").alias("stem"))
 
 
+def bound_lines(lines: DataFrame) -> DataFrame:
+    """Every landed line beside its file's ``header``, in one scan.
+
+    ``fields`` is NULL for what is no data line: the header, its repetitions,
+    and all lines of a file without a header.
+    """
+    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    header_text = F.max(F.when(F.col("line_no") == 1, F.col("text"))).over(Window.partitionBy("file_path"))
+    rows = lines.select("file_path", "line_no", "landed_at", text.alias("text")).withColumn("header_text", header_text)
+    return rows.select(
+        "file_path", "line_no", "landed_at", file_stem("file_path").alias("stem"), F.split("header_text", ",", -1).alias("header"),
+        F.when((F.col("line_no") > 1) & (F.col("text") != F.col("header_text")), F.split("text", ",", -1)).alias("fields"))
+
+
 def data_lines(lines: DataFrame, hdr: DataFrame) -> DataFrame:
     """Lines after the header, CR removed, repeated header lines dropped,
     with fields split on commas."""

@@ -73,6 +73,25 @@ def test_good_and_problem_tickers(spark):
     assert ("any", "AAA") in issues and ("zero_volume", "AAA") in issues
 
 
+def test_validation_summary_and_missing_tickers(spark):
+    lines = planted(spark)
+    got = {r.issue: (r.files, r.pct) for r in Q.validation_summary(lines).collect()}
+    assert list(got) == list(Q.ISSUES)
+    assert {i: n for i, n in got.items() if n[0]} == {
+        "empty_file": (1, 20.0), "missing_columns": (2, 40.0), "ticker_absent": (1, 20.0), "ticker_mixed": (1, 20.0), "duplicate_dates": (1, 20.0),
+        "missing_values": (2, 40.0), "negative_prices": (1, 20.0), "high_below_low": (1, 20.0), "zero_volume": (1, 20.0)}
+    symbols = spark.createDataFrame([("AAA",), ("^CCC",), ("ZZZ",), ("",), (None,), ("ZZZ",)], "symbol string")
+    assert [r.symbol for r in Q.missing_tickers(symbols, lines).collect()] == ["ZZZ"]
+    assert {r.symbol for r in Q.pending_tickers(symbols, Q.good_tickers(lines)).collect()} == {"^CCC", "ZZZ"}
+
+
+def test_landed_lines_are_read_once(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet")
+    for job in (Q.file_checks, Q.validation_summary, Q.problem_tickers, Q.judged_lines):
+        plan = job(lines)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_ingest_rejects_whole_files(spark):
     rows, rejects = Q.ingest_landed_files(planted(spark))
     reasons = {r.file_path.split("/")[-1]: r.reason for r in rejects.collect()}

@@ -42,6 +42,17 @@ CASES = [
     (market.bars_for_sector, market.BARS_FOR_SECTOR_SQL),
     (market.top_days, market.TOP_DAYS_SQL),
     (extract.encode_pages_base64, extract.ENCODE_PAGES_BASE64_SQL),
+    (market.candles, market.CANDLES_SQL),
+    (market.pair_correlation, market.PAIR_CORRELATION_SQL),
+    (market.consistent_growth, market.CONSISTENT_GROWTH_SQL),
+    (market.slice_bars, market.SLICE_BARS_SQL),
+    (market.ticker_history, market.TICKER_HISTORY_SQL),
+    (market.bars_year_range, market.BARS_YEAR_RANGE_SQL),
+    (market.distinct_values, market.DISTINCT_VALUES_SQL),
+    (forecast.lag_features, forecast.LAG_FEATURES_SQL),
+    (forecast.chronological_split, forecast.CHRONOLOGICAL_SPLIT_SQL),
+    (forecast.minmax_scale, forecast.MINMAX_SCALE_SQL),
+    (quality.schema_census, quality.SCHEMA_CENSUS_SQL),
 ]
 
 
