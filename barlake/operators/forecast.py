@@ -101,6 +101,43 @@ def fit_predict(split_rows: DataFrame) -> DataFrame:
     return cols.groupBy("ticker").applyInPandas(_predict_group, PREDICT_SCHEMA)
 
 
+WALK_SCHEMA = "ticker string, target_date date, month date, actual double, predicted double, naive double"
+
+
+def _walk_group(min_rows: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("target_date", ignore_index=True)
+        x = np.column_stack([np.ones(len(rows)), rows[["lag_1", "lag_2", "lag_3"]].to_numpy("float64")])
+        close, month, predicted = rows["target"].to_numpy("float64"), rows["month"].to_numpy(), np.full(len(rows), np.nan)
+        starts = np.flatnonzero(np.append(True, month[1:] != month[:-1]))
+        for start, end in zip(starts, np.append(starts[1:], len(rows))):
+            if start >= min_rows:
+                beta, _, rank, _ = np.linalg.lstsq(x[:start], close[:start], rcond=None)
+                if rank == x.shape[1]:
+                    predicted[start:end] = x[start:end] @ beta
+        out = rows[["ticker", "target_date", "month"]].assign(actual=close, predicted=predicted, naive=rows["lag_1"])
+        return out[~np.isnan(predicted)]
+    return run
+
+
+def walk_forward(rows: DataFrame, min_rows: int = 30) -> DataFrame:
+    """Predictions of each lag row by a fit on all rows before its month.
+
+    A month with fewer than ``min_rows`` earlier rows has none, nor has one whose
+    earlier rows leave the coefficients open, as a flat series does.
+    """
+    months = rows.select("ticker", "target_date", F.trunc("target_date", "month").alias("month"), "lag_1", "lag_2", "lag_3", "target")
+    return months.groupBy("ticker").applyInPandas(_walk_group(min_rows), WALK_SCHEMA)
+
+
+def walk_forward_errors(predictions: DataFrame) -> DataFrame:
+    """Per ticker, the mean relative error of the fit and of repeating the last close."""
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual")) / F.col("actual"))
+    per = predictions.groupBy("ticker").agg(F.countDistinct("month").alias("months"), F.count("*").alias("predictions"),
+                                            error("predicted").alias("model_error"), error("naive").alias("naive_error"))
+    return per.withColumn("beats_naive", F.col("model_error") < F.col("naive_error"))
+
+
 FORECAST_SCHEMA = "ticker string, step int, predicted double"
 
 

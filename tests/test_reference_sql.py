@@ -2,7 +2,7 @@
 
 import pytest
 
-from barlake.plans import exports, extract, forecast, market, quality
+from barlake.plans import exports, extract, forecast, market, quality, studies
 from conftest import assert_same_rows, duckdb_rows
 
 TABLES = ("daily_bars", "symbols", "countries", "landed_lines", "predictions", "web_pages")
@@ -53,6 +53,7 @@ CASES = [
     (forecast.chronological_split, forecast.CHRONOLOGICAL_SPLIT_SQL),
     (forecast.minmax_scale, forecast.MINMAX_SCALE_SQL),
     (quality.schema_census, quality.SCHEMA_CENSUS_SQL),
+    (studies.closest_peers, studies.CLOSEST_PEERS_SQL),
 ]
 
 
