@@ -4,8 +4,9 @@ A ledger holds the token count of every document.  Each batch compares the
 documents with the ledger and writes signed changes: +tokens for inserts,
 -tokens for deletes, both for a revised text, source, language or tokenizer
 version.  Equal rows share an entry that counts them, so further copies add and
-lost copies subtract.  Totals by source, language and version are sums over the changes, so
-they never need a second look at old texts.  A batch is committed by one small
+lost copies subtract.  Each batch also adds its changes up by source, language
+and version and appends these few rows to a rollup; the totals are read from there
+and never need a second look at documents.  A batch is committed by one small
 file written last; a repeated batch is skipped and an unfinished one is never
 read.
 
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from barlake.llm import tables
 from barlake.session import fresh_dir
-from barlake.sinks.commits import committed, read_batches, write_batch
+from barlake.sinks.commits import committed, read_batch, read_batches, write_batch
 
 KEYS = ("source", "lang", "version")
 ENTRY = ("doc", "text_hash", *KEYS)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHANGES = "doc string, text_hash long, source string, lang string, version string, tokens long, docs long, batch long"
+ROLLUP, TOTALS = "totals", "source string, lang string, version string, n_docs long, n_tokens long"
 
 
 def token_counts(texts: DataFrame, ranks: str) -> DataFrame:
@@ -58,41 +60,57 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
             .where("docs <> 0"))
 
 
-def update(docs: DataFrame, root: str, batch: int, ranks: str) -> None:
-    """Commit the difference between ``docs`` and the ledger as ``batch``."""
-    spark = docs.sparkSession
-    if committed(spark, root, batch):
-        return
+def _changes(docs: DataFrame, before: DataFrame, ranks: str) -> DataFrame:
+    """Signed changes from the entries ``before`` to ``docs``.
+
+    Entries are compared without their texts; only texts of new entries go on to be
+    tokenized."""
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     now = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), text_hash.cast("string"))).alias("doc"),
                       text_hash.alias("text_hash"), "source", "lang", F.lit(os.path.basename(ranks)).alias("version"), "text")
-    before = ledger(spark, root)
     same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ENTRY]
+    fresh, recounted = now, before
     if before.take(1):
-        fresh = now.alias("n").join(before.alias("o"), same, "left_anti")
         counts = now.groupBy(*ENTRY).agg(F.count("*").alias("rows"))
+        new = tables.stored(counts.alias("n").join(before.alias("o"), same, "left_anti").select(*ENTRY), "new-entries")
+        fresh = now.alias("n").join(new.alias("o"), same, "left_semi")
         recounted = (before.alias("o").join(counts.alias("n"), same, "left")
                      .select("o.*", (F.coalesce("n.rows", F.lit(0)) - F.col("o.docs")).alias("change")).where("change <> 0")
                      .withColumns({"tokens": F.expr("tokens div docs * change"), "docs": F.col("change")}).drop("change"))
-    else:
-        fresh, recounted = now, before
-    added = token_counts(fresh, ranks).withColumn("docs", F.lit(1).cast("long"))
-    write_batch(added.unionByName(recounted).withColumn("batch", F.lit(batch).cast("long")), root, batch)
+    return token_counts(fresh, ranks).withColumn("docs", F.lit(1).cast("long")).unionByName(recounted)
+
+
+def update(docs: DataFrame, root: str, batch: int, ranks: str) -> None:
+    """Commit the difference between ``docs`` and the ledger as ``batch``, then its
+    sums to the rollup.  After a stop between the two, a repeat adds what is missing."""
+    spark = docs.sparkSession
+    if not committed(spark, root, batch):
+        write_batch(_changes(docs, ledger(spark, root), ranks).withColumn("batch", F.lit(batch).cast("long")), root, batch)
+    sums = read_batch(spark, root, batch, CHANGES).groupBy(*KEYS).agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
+    write_batch(sums, os.path.join(root, ROLLUP), batch)
 
 
 def totals(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version."""
-    return (read_batches(spark, root, CHANGES).groupBy(*KEYS).agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
-            .where("n_docs <> 0"))
+    return (read_batches(spark, os.path.join(root, ROLLUP), TOTALS).groupBy(*KEYS)
+            .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).where("n_docs <> 0"))
 
 
-def token_totals(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
-    """Token totals of all documents, from a first batch into a new ledger.
+def totals_after(states: list[DataFrame], tokenizers: str | None = None) -> DataFrame:
+    """Token totals of the last of ``states``, successive states of one table that a
+    new ledger takes in batch by batch.
 
     ``tokenizers`` is the folder of vocabulary files; by default the one that
     the environment variable TOKENIZER_DIR names.
     """
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    spark = states[0].sparkSession
     root = fresh_dir(spark, "token-ledger")
-    update(tables.documents(spark, base), root, 1, ranks)
+    for batch, docs in enumerate(states, 1):
+        update(docs, root, batch, ranks)
     return totals(spark, root)
+
+
+def token_totals(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Token totals of all documents, from a first batch into a new ledger."""
+    return totals_after([tables.documents(spark, base)], tokenizers)

@@ -281,6 +281,32 @@ def test_token_totals_follow_inserts_deletes_and_revisions(spark, tmp_path):
     assert total() == {}
 
 
+def test_a_repeated_batch_adds_the_sums_that_a_stop_left_out(spark, tmp_path, monkeypatch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs, root, write = table(spark, ["one", "two three"]), str(tmp_path), tokens.write_batch
+
+    def stop(df, path, batch):
+        if path != root:
+            raise RuntimeError("stopped")
+        return write(df, path, batch)
+
+    monkeypatch.setattr(tokens, "write_batch", stop)
+    with pytest.raises(RuntimeError):
+        tokens.update(docs, root, 1, ranks)
+    assert tokens.totals(spark, root).count() == 0
+    monkeypatch.undo()
+    for _ in range(2):
+        tokens.update(docs, root, 1, ranks)
+        assert sum(r.n_docs for r in tokens.totals(spark, root).collect()) == 2
+
+
+def test_totals_of_the_last_state_equal_a_fresh_count(spark, odd_texts):
+    last = table(spark, [*odd_texts, "new", "one two"])
+    first = table(spark, [*reversed(odd_texts), "old", "one two", "gone"])
+    fresh = {tuple(r) for r in tokens.totals_after([last]).collect()}
+    assert len(fresh) == 3 and {tuple(r) for r in tokens.totals_after([first, last]).collect()} == fresh
+
+
 def test_token_totals_follow_the_number_of_copies(spark, tmp_path):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(1, "one two", "a", None), (None, "three", "a", None)]
