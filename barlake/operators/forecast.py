@@ -146,7 +146,7 @@ def _forecast_group(horizon: int):
         pdf = pdf.sort_values("target_date", kind="mergesort")
         beta = fit_coefficients(pdf)
         if beta is None:
-            return pd.DataFrame({"ticker": [], "step": [], "predicted": []})
+            return pd.DataFrame([], columns=["ticker", "step", "predicted"], dtype=object)
         last = pdf.iloc[-1]
         v = [float(last["target"]), float(last["lag_1"]), float(last["lag_2"])]  # newest first
         out = []

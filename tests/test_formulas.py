@@ -122,6 +122,13 @@ def test_fit_predict_recovers_linear_series(spark):
     assert [round(r.predicted, 6) for r in fc] == [60.0, 61.0, 62.0]
 
 
+def test_series_too_short_to_fit_have_no_forecast(spark):
+    short, long = bars(spark, [1, 2, 4, 3, 5], "S"), bars(spark, [float(i) for i in range(1, 60)], "L")
+    forecast = lambda rows: FC.recursive_forecast(FC.chronological_split(FC.lag_rows(rows)), 2).collect()
+    assert forecast(short) == []
+    assert [(r.ticker, r.step) for r in sorted(forecast(short.union(long)), key=lambda r: r.step)] == [("L", 1), ("L", 2)]
+
+
 def test_scalars(spark):
     df = spark.createDataFrame(
         [("AAPLAAPL", "landing/run=2025-01-01/%5EHSI.csv", "2025-01-02 00:00:00+09:00", 1250000),
