@@ -11,9 +11,10 @@ one subset, whose hash is the signature.
 
 Passages that many documents hold would make unrelated sets share signatures.
 Therefore partitions are first filled with rare shingles only; a set with too
-few of those also enumerates partitions of all its shingles.  Which shingles
-count as common is estimated from a sample and steers the work, not the
-result: linked sets share a signature for any choice (see ``signatures``).
+few of those also enumerates partitions of all its shingles.  Shingles are
+counted over all documents, those that a batch holds once or a few times aside.
+Which ones count as common steers the work, not the result: linked sets share a
+signature for any choice (see ``signatures``).
 
 Equal sets are one node.  Signatures travel in packed slices of bounded size,
 in which each batch names a signature once, by its smallest node; the batch's
@@ -45,7 +46,7 @@ from barlake.llm.words import U64, WHITE_SPACE, Words, mixed, windows
 
 SHINGLE = 5
 PERCENT = 75
-COMMON_SAMPLE = 8_000
+COMMON_SHARE = 2_000
 MOST_COMMON = 200_000
 BLOCK_NODES, CROSSING_ROWS = 2_000, 50_000
 PENDING_PAIRS = 200_000
@@ -120,35 +121,38 @@ def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles of at least five documents in a sample, the most common ones
-    first and at most MOST_COMMON."""
-    share = min(1.0, COMMON_SAMPLE / max(1, docs.count()))
-    sample = docs.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53)) < share)
-
-    def spread(batches):
-        words = Words(WHITE_SPACE)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(words, text).view(np.int64))], names=["shingle"])
-
-    often = (sample.select("text").mapInArrow(spread, "shingle long").groupBy("shingle").count().where("count >= 5")
-             .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).collect())
-    return np.sort(np.array([r.shingle for r in often], dtype=np.int64).view(U64))
-
-
 def _sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, node); the node is the hash of the set."""
+    """(doc_id, n_shingles, node) per document; the node is the hash of the set.
+
+    Further rows hold a ``shingle`` that several documents of a batch have, and
+    their number as ``n_shingles``."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def measure(batches):
         words = Words(WHITE_SPACE)
         for batch in batches:
-            sets = [shingles(words, text) for text in batch.column("text").to_pylist()]
+            sets = [shingles(words, text.as_py()) for text in batch.column("text")]
+            ids, n = batch.column("doc_id"), len(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "node"])
+                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64()), pa.nulls(n, pa.int64())],
+                names=["doc_id", "n_shingles", "node", "shingle"])
+            every = np.concatenate([*sets, np.empty(0, U64)])
+            every.sort()
+            least = 1 + n // 4_000
+            often, count = np.unique(every[least:][every[least:] == every[:-least]], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(often), ids.type), pa.array(count + least), pa.nulls(len(often), pa.int64()), pa.array(often.view(np.int64))],
+                names=["doc_id", "n_shingles", "node", "shingle"])
+
+    return docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long, shingle long")
 
-    return docs.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long")
+
+def _common_shingles(counted: DataFrame, rows: int) -> np.ndarray:
+    """Shingles of at least one document in COMMON_SHARE, and of five, the most
+    common ones first and at most MOST_COMMON."""
+    often = (counted.groupBy("shingle").agg(F.sum("n_shingles").alias("count")).where(F.col("count") >= max(5, rows // COMMON_SHARE))
+             .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).collect())
+    return np.sort(np.array([r.shingle for r in often], dtype=np.int64).view(U64))
 
 
 def _packed(signature, lead, node, slices: int):
@@ -334,12 +338,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without a doc_id stand alone.
     """
     docs = docs.select("doc_id", "text")
-    sets = tables.stored(_sets(docs), "shingle-sets")
+    measured = tables.stored(_sets(docs), "shingle-sets")
+    sets = measured.where("shingle is null").drop("shingle")
     nodes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    common = _common_shingles(measured.where("shingle is not null"), rows)
     shared = tables.stored(
-        _shared_signatures(docs.where("doc_id is not null"), _common_shingles(docs), max(1, int(total * 0.5) // SLICE_ROWS + 1)), "signatures")
+        _shared_signatures(docs.where("doc_id is not null"), common, int(total * 0.5) // SLICE_ROWS + 1), "signatures")
 
     pairs = shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     ends = pairs.select("a").union(pairs.select("b")).toDF("node").distinct()

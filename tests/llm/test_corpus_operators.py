@@ -138,6 +138,21 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert got == brute_components(texts)
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    import numpy as np
+
+    rng = random.Random(12)
+    passage = " ".join(prose(rng, 12))
+    # more documents than a sample would take; the passage stands in one of 250
+    docs = spark.range(12_000).selectExpr("id AS doc_id", f"concat_ws(' ', id, 'a', id, 'b', id, if(id % 250 = 0, '{passage}', 'c')) AS text").coalesce(2)
+    measured = neardup._sets(docs).cache()
+    assert measured.where("shingle is null").count() == 12_000
+    common = neardup._common_shingles(measured.where("shingle is not null"), 12_000)
+    assert common.tolist() == neardup.shingles(neardup.Words(neardup.WHITE_SPACE), passage).tolist()
+    assert measured.where("shingle is not null").groupBy("shingle").sum("n_shingles").first()[1] == 48
+    measured.unpersist()
+
+
 def test_near_copies_of_one_signature_are_dealt_out():
     import numpy as np
 
