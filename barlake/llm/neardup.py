@@ -19,7 +19,8 @@ signature for any choice (see ``signatures``).
 Equal sets are one node.  Signatures travel in packed slices of bounded size,
 in which each batch names a signature once, by its smallest node; the batch's
 other nodes hang on that one and are dealt out evenly, so that a group of exact
-or near copies never gathers in one task.  All nodes of a signature are compared with its smallest
+or near copies never gathers in one task.  A signature travels as 32 bits beside
+its slice; where two fall together, the sets are compared once more than needed.  All nodes of a signature are compared with its smallest
 one by their real sets; where several components meet in a signature after
 that, the pairs between them are compared too.
 
@@ -31,6 +32,7 @@ than doc_id and text are not read by ``near_duplicates``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -157,14 +159,23 @@ def _common_shingles(counted: DataFrame, rows: int) -> np.ndarray:
 
 def _packed(signature, lead, node, slices: int):
     """Rows of (slice, arrays as bytes): leads cut by signature, so that those of
-    all batches meet, and nodes that have a smaller lead dealt out evenly."""
-    where = np.where(lead == node, signature >> U64(3), mixed(signature + node.view(U64)) >> U64(3)) % U64(slices)
+    all batches meet, and nodes that have a smaller lead dealt out evenly.
+
+    Rows of leads alone, by far the most, leave out what their slice and node say."""
+    home = (signature >> U64(3)) % U64(slices)
+    name = home << U64(32) | signature >> U64(32)
+    where = np.where(lead == node, home, (mixed(signature + node.view(U64)) >> U64(3)) % U64(slices))
     order = np.argsort(where, kind="stable")
     edges = np.searchsorted(where[order], np.arange(slices + 1))
-    rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([k for k, _ in rows], pa.int32()), *[pa.array([x[i].tobytes() for _, i in rows], pa.binary()) for x in (signature, lead, node)]],
-        names=["slice", "signature", "lead", "node"])
+    rows = []
+    for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        i = order[a:b]
+        if b > a and (lead[i] == node[i]).all():
+            rows.append((k, name[i].astype(np.uint32).tobytes(), b"", node[i].tobytes()))
+        elif b > a:
+            rows.append((k, name[i].tobytes(), lead[i].tobytes(), node[i].tobytes()))
+    kinds = {"slice": pa.int32(), "signature": pa.binary(), "lead": pa.binary(), "node": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds.values())], names=list(kinds))
 
 
 def _stars(signature, node):
@@ -210,8 +221,12 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, slices: int) -> Data
                 yield from packed_stars(nodes, found)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        read = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
-        signature, lead, node = read("signature", U64), read("lead", np.int64), read("node", np.int64)
+        leads = group["lead"].map(len) == 0
+        read = lambda rows, name, kind: np.frombuffer(b"".join(group.loc[rows, name]), kind)
+        home = U64(group["slice"].iloc[0]) << U64(32)
+        signature = np.concatenate([home | read(leads, "signature", np.uint32).astype(U64), read(~leads, "signature", U64)])
+        own = read(leads, "node", np.int64)
+        lead, node = np.concatenate([own, read(~leads, "lead", np.int64)]), np.concatenate([own, read(~leads, "node", np.int64)])
         local = lead != node
         joined, member, smallest, first = _stars(signature[~local], node[~local])
         parts = [(joined[~first], smallest[~first], member[~first]), (signature[local], lead[local], node[local])]
@@ -235,6 +250,23 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+@F.pandas_udf(BooleanType())
+def _near(a: pd.Series, b: pd.Series, total: pd.Series) -> pd.Series:
+    """Whether sketches of sets with ``total`` shingles leave a link open."""
+    x, y = (np.frombuffer(b"".join(s), U64).reshape(len(s), -1) for s in (a, b))
+    return pd.Series(7 * np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= total.to_numpy())
+
+
+def _possible(pairs: DataFrame, stored_sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches do not rule out, so that few sets
+    have to travel whole."""
+    size = F.octet_length("features") / 8
+    a = stored_sets.select(F.col("node").alias("a"), F.col("sketch").alias("_a"), size.cast("long").alias("_n"))
+    b = stored_sets.select(F.col("node").alias("b"), F.col("sketch").alias("_b"), size.cast("long").alias("_m"))
+    near = F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT
+    return pairs.join(a, "a").join(b, "b").where(near).where(_near("_a", "_b", F.col("_n") + F.col("_m"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, stored_sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that really link."""
     size = F.octet_length("features")
@@ -256,17 +288,12 @@ def _features(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def pack(batches):
         words = Words(WHITE_SPACE)
         for batch in batches:
+            sets = [shingles(words, text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([shingles(words, t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())],
-                names=["node", "features"])
-
-    def sketch(batches):
-        for batch in batches:
-            bits = [_parity(np.frombuffer(f, U64)).tobytes() for f in batch.column("features").to_pylist()]
-            yield batch.append_column("sketch", pa.array(bits, pa.binary()))
+                [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([_parity(s).tobytes() for s in sets], pa.binary())],
+                names=["node", "features", "sketch"])
 
-    packed = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(pack, "node long, features binary")
-    return packed.mapInArrow(sketch, "node long, features binary, sketch binary")
+    return docs.join(wanted, "doc_id").select("node", "text").mapInArrow(pack, "node long, features binary, sketch binary")
 
 
 def _unsettled(shared: DataFrame, groups: DataFrame, stored_sets: DataFrame) -> DataFrame:
@@ -298,9 +325,9 @@ def _crossing(unsettled: DataFrame, closest: bool) -> DataFrame:
     dealt = dealt.withColumn("i", F.least("_block", "_other")).withColumn("j", F.greatest("_block", "_other"))
     dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("signature", "i", "j"), F.lit(slices)))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found, fresh, waiting = np.empty((0, 2), np.int64), [], 0
-        rows = rows.sort_values(["signature", "i", "j"], ignore_index=True)
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, waiting = [np.empty((0, 2), np.int64)], 0
+        rows = pd.concat(batches).sort_values(["signature", "i", "j"], ignore_index=True)
         columns = {c: rows[c].to_numpy() for c in ("signature", "i", "j", "node", "group", "n")}
         sketches = np.frombuffer(b"".join(rows["sketch"]), U64).reshape(len(rows), -1)
         new = np.ones(len(rows) + 1, bool)
@@ -320,12 +347,16 @@ def _crossing(unsettled: DataFrame, closest: bool) -> DataFrame:
                     others = others[[np.argmin(far[others])]]
                 if len(others):
                     partners = node[k + 1 :][others]
-                    fresh.append(np.stack([np.minimum(partners, node[k]), np.maximum(partners, node[k])], axis=1))
+                    found.append(np.stack([np.minimum(partners, node[k]), np.maximum(partners, node[k])], axis=1))
                     waiting += len(partners)
-            # repeats go when as many pairs wait as are held, so each pair is sorted a few times only
-            if waiting > max(len(found), PENDING_PAIRS):
-                found, fresh, waiting = np.unique(np.concatenate([found, *fresh]), axis=0), [], 0
-        return pd.DataFrame(np.unique(np.concatenate([found, *fresh]), axis=0), columns=["a", "b"])
+                if waiting > PENDING_PAIRS:
+                    found = [np.unique(np.concatenate(found), axis=0)]
+                    waiting = len(found[0])
+                    # where mostly new pairs wait, they leave, so that a task holds a bounded number
+                    if waiting > PENDING_PAIRS // 2:
+                        yield pd.DataFrame(found[0], columns=["a", "b"])
+                        found, waiting = [np.empty((0, 2), np.int64)], 0
+        yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     return (dealt.select("slice", "signature", "i", "j", "node", "group", "n", "sketch").groupBy("slice")
             .applyInPandas(compare, "a long, b long").distinct())
@@ -350,7 +381,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     ends = pairs.select("a").union(pairs.select("b")).toDF("node").distinct()
     stored_sets = tables.stored(_features(docs, nodes.join(ends, "node").select("doc_id", "node")), "features")
-    links = tables.stored(_verified(pairs, stored_sets), "verified")
+    links = tables.stored(_verified(_possible(pairs, stored_sets), stored_sets), "verified")
     groups = tables.stored(components(links), "components")
 
     for closest in (True, False):

@@ -153,6 +153,14 @@ def test_common_shingles_are_counted_over_all_documents(spark):
     measured.unpersist()
 
 
+def test_signatures_that_no_other_set_of_a_batch_has_take_twelve_bytes():
+    import numpy as np
+
+    node = np.arange(5000)
+    rows = neardup._packed(neardup.mixed(node.astype(np.uint64)), node, node, 7).to_pylist()
+    assert sum(len(r[c]) for r in rows for c in ("signature", "lead", "node")) == 12 * 5000
+
+
 def test_near_copies_of_one_signature_are_dealt_out():
     import numpy as np
 
