@@ -161,6 +161,22 @@ def test_signatures_that_no_other_set_of_a_batch_has_take_twelve_bytes():
     assert sum(len(r[c]) for r in rows for c in ("signature", "lead", "node")) == 12 * 5000
 
 
+def test_stored_stages_leave_no_shuffle_files(spark, tmp_path):
+    import time
+
+    from barlake.llm import tables
+
+    files = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, setting = files(), spark.conf.get(key)
+    assert len(tables.stored(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "counts").collect()) == 7
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before and spark.conf.get(key) == setting
+
+
 def test_near_copies_of_one_signature_are_dealt_out():
     import numpy as np
 
