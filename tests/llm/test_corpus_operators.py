@@ -358,6 +358,26 @@ def test_token_totals_follow_the_number_of_copies(spark, tmp_path):
     assert each > 0 and seen == [[(2, each)], [(6, 3 * each)], [(4, 2 * each)], []]
 
 
+def test_texts_are_tokenized_where_they_are_read(spark, tmp_path, capsys):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens.update(table(spark, ["one", "two"]), str(tmp_path), 1, ranks)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tokens._changes(table(spark, ["one", "three"]), tokens.ledger(spark, str(tmp_path)), ranks).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.M)
+    assert moved and not [columns for columns in moved if re.search(r"\btext#", columns)]
+
+
+def test_the_filter_for_new_entries_keeps_them_all_and_few_others(spark):
+    rows = spark.range(40_000).selectExpr("string(id) as doc", "id as text_hash", "if(id % 3 = 0, null, 'a') as source", "'en' as lang", "'v' as version")
+    kept = {int(r.doc) for r in tokens._likely(rows, rows.where("text_hash % 10 = 7")).collect()}
+    assert set(range(7, 40_000, 10)) <= kept and len(kept) < 4_000 + 36_000 / 20
+    assert tokens._likely(rows, rows.limit(0)).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
