@@ -22,7 +22,9 @@ other nodes hang on that one and are dealt out evenly, so that a group of exact
 or near copies never gathers in one task.  A signature travels as 32 bits beside
 its slice; where two fall together, the sets are compared once more than needed.  All nodes of a signature are compared with its smallest
 one by their real sets; where several components meet in a signature after
-that, the pairs between them are compared too.
+that, the pairs between them are compared too.  Sizes and sketches rule most pairs
+out first.  For the others texts travel, only those in such a pair, since a text is
+smaller than the hashes of its shingles.
 
 Null and empty texts and texts without words have no shingles and link with
 nothing; a text of fewer than five words is one shingle.  Shingles and sets are
@@ -124,11 +126,11 @@ def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, node) per document; the node is the hash of the set.
+    """(doc_id, n_shingles, node, sketch) per document; the node is the hash of the set.
 
     Further rows hold a ``shingle`` that several documents of a batch have, and
     their number as ``n_shingles``."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind, names = docs.schema["doc_id"].dataType.simpleString(), ["doc_id", "n_shingles", "node", "sketch", "shingle"]
 
     def measure(batches):
         words = Words(WHITE_SPACE)
@@ -136,17 +138,17 @@ def _sets(docs: DataFrame) -> DataFrame:
             sets = [shingles(words, text.as_py()) for text in batch.column("text")]
             ids, n = batch.column("doc_id"), len(sets)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64()), pa.nulls(n, pa.int64())],
-                names=["doc_id", "n_shingles", "node", "shingle"])
+                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64()),
+                 pa.array([_parity(s).tobytes() for s in sets], pa.binary()), pa.nulls(n, pa.int64())], names=names)
             every = np.concatenate([*sets, np.empty(0, U64)])
             every.sort()
             least = 1 + n // 4_000
             often, count = np.unique(every[least:][every[least:] == every[:-least]], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(often), ids.type), pa.array(count + least), pa.nulls(len(often), pa.int64()), pa.array(often.view(np.int64))],
-                names=["doc_id", "n_shingles", "node", "shingle"])
+                [pa.nulls(len(often), ids.type), pa.array(count + least), pa.nulls(len(often), pa.int64()),
+                 pa.nulls(len(often), pa.binary()), pa.array(often.view(np.int64))], names=names)
 
-    return docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long, shingle long")
+    return docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, node long, sketch binary, shingle long")
 
 
 def _common_shingles(counted: DataFrame, rows: int) -> np.ndarray:
@@ -239,15 +241,17 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray, slices: int) -> Data
 
 @F.pandas_udf(BooleanType())
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether two stored sets reach the similarity."""
-    out = []
-    for x, y in zip(a, b):
-        x, y = np.frombuffer(x, U64), np.frombuffer(y, U64)
+    """Whether the sets of two texts reach the similarity."""
+    words, out, last, x = Words(WHITE_SPACE), [], None, None
+    for first, second in zip(a, b):
+        if first != last:
+            last, x = first, shingles(words, first)
+        y = shingles(words, second)
         small, large = (x, y) if len(x) <= len(y) else (y, x)
         at = np.minimum(np.searchsorted(large, small), len(large) - 1)
         shared = int((large[at] == small).sum())
         out.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-    return pd.Series(out)
+    return pd.Series(out, dtype=bool)
 
 
 @F.pandas_udf(BooleanType())
@@ -257,23 +261,22 @@ def _near(a: pd.Series, b: pd.Series, total: pd.Series) -> pd.Series:
     return pd.Series(7 * np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= total.to_numpy())
 
 
-def _possible(pairs: DataFrame, stored_sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that sizes and sketches do not rule out, so that few sets
-    have to travel whole."""
-    size = F.octet_length("features") / 8
-    a = stored_sets.select(F.col("node").alias("a"), F.col("sketch").alias("_a"), size.cast("long").alias("_n"))
-    b = stored_sets.select(F.col("node").alias("b"), F.col("sketch").alias("_b"), size.cast("long").alias("_m"))
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches do not rule out, with a document of
+    each node."""
+    a, b = (nodes.select(F.col("node").alias(c), F.col("doc_id").alias(f"{c}_doc"), F.col("sketch").alias(f"_{c}"), F.col("n_shingles").alias(n))
+            for c, n in (("a", "_n"), ("b", "_m")))
     near = F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT
-    return pairs.join(a, "a").join(b, "b").where(near).where(_near("_a", "_b", F.col("_n") + F.col("_m"))).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(near).where(_near("_a", "_b", F.col("_n") + F.col("_m"))).select("a", "a_doc", "b", "b_doc")
 
 
-def _verified(pairs: DataFrame, stored_sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that really link."""
-    size = F.octet_length("features")
-    a = stored_sets.select(F.col("node").alias("a"), F.col("features").alias("_a"), size.alias("_n"))
-    b = stored_sets.select(F.col("node").alias("b"), F.col("features").alias("_b"), size.alias("_m"))
-    near = F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * PERCENT
-    return pairs.join(a, "a").join(b, "b").where(near).where(_linked("_a", "_b")).select("a", "b")
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``nodes`` that really link."""
+    possible = tables.stored(_possible(pairs, nodes), "possible")
+    wanted = possible.select(F.col("a_doc").alias("doc_id")).union(possible.select("b_doc")).distinct()
+    texts = tables.stored(_with_node(tables.likely(docs, wanted, ["doc_id"])), "texts")
+    a, b = (texts.select(F.col("node").alias(c), F.col("doc_id").alias(f"{c}_doc"), F.col("text").alias(f"_{c}")) for c in "ab")
+    return possible.join(b, ["b", "b_doc"]).join(a, ["a", "a_doc"]).where(_linked("_a", "_b")).select("a", "b")
 
 
 def _parity(features: np.ndarray) -> np.ndarray:
@@ -282,21 +285,19 @@ def _parity(features: np.ndarray) -> np.ndarray:
     return np.packbits(ones.astype(np.uint8))
 
 
-def _features(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, features, sketch) of the documents in ``wanted`` (doc_id, node)."""
+def _with_node(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, node) of the documents."""
 
-    def pack(batches):
+    def name(batches):
         words = Words(WHITE_SPACE)
         for batch in batches:
-            sets = [shingles(words, text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([_parity(s).tobytes() for s in sets], pa.binary())],
-                names=["node", "features", "sketch"])
+            nodes = [set_hash(shingles(words, text.as_py())) for text in batch.column("text")]
+            yield batch.append_column("node", pa.array(nodes, pa.int64()))
 
-    return docs.join(wanted, "doc_id").select("node", "text").mapInArrow(pack, "node long, features binary, sketch binary")
+    return docs.mapInArrow(name, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, node long")
 
 
-def _unsettled(shared: DataFrame, groups: DataFrame, stored_sets: DataFrame) -> DataFrame:
+def _unsettled(shared: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """(signature, size, node, group, n, sketch) of the signatures in which
     several groups meet and some pairs have not been compared."""
     of = lambda df, name: (df.join(groups.toDF(name, "_group"), name, "left")
@@ -307,7 +308,7 @@ def _unsettled(shared: DataFrame, groups: DataFrame, stored_sets: DataFrame) ->
     rows = rows.join(open_ones, "signature")
     members = rows.select("signature", "size", "node", F.col("node_group").alias("group")).union(
         rows.select("signature", "size", "lead", "lead_group")).distinct()
-    return members.join(stored_sets.select("node", (F.octet_length("features") / 8).cast("int").alias("n"), "sketch"), "node")
+    return members.join(nodes.select("node", F.col("n_shingles").cast("int").alias("n"), "sketch"), "node")
 
 
 def _crossing(unsettled: DataFrame, closest: bool) -> DataFrame:
@@ -372,7 +373,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     measured = tables.stored(_sets(docs), "shingle-sets")
     sets = measured.where("shingle is null").drop("shingle")
     nodes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     common = _common_shingles(measured.where("shingle is not null"), rows)
     shared = tables.stored(
@@ -380,19 +381,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     ends = pairs.select("a").union(pairs.select("b")).toDF("node").distinct()
-    stored_sets = tables.stored(_features(docs, nodes.join(ends, "node").select("doc_id", "node")), "features")
-    links = tables.stored(_verified(_possible(pairs, stored_sets), stored_sets), "verified")
+    paired = tables.stored(nodes.join(ends, "node"), "paired-nodes")
+    links = tables.stored(_verified(pairs, paired, docs), "verified")
     groups = tables.stored(components(links), "components")
 
     for closest in (True, False):
-        unsettled = tables.stored(_unsettled(shared, groups, stored_sets), "unsettled")
+        unsettled = tables.stored(_unsettled(shared, groups, paired), "unsettled")
         crossing = _crossing(unsettled, closest).join(pairs, ["a", "b"], "left_anti")
-        more = tables.stored(_verified(crossing, stored_sets), "verified")
+        more = tables.stored(_verified(crossing, paired, docs), "verified")
         if more.take(1):
             links = links.union(more)
             groups = tables.stored(components(links), "components")
 
-    reached = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    reached = nodes.drop("sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = reached.join(smallest, "component").select("node", "component_id")
     found = sets.join(ids, "node", "left")

@@ -35,9 +35,6 @@ ENTRY = ("doc", "text_hash", *KEYS)
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHANGES = "doc string, text_hash long, source string, lang string, version string, tokens long, docs long, batch long"
 ROLLUP, TOTALS = "totals", "source string, lang string, version string, n_docs long, n_tokens long"
-BITMAP = 32_768
-BITS_PER_ENTRY, MOST_BITMAPS = 32, 16_384
-"""Of the filter that finds new entries; MOST_BITMAPS take 64 MB."""
 
 
 def token_counts(texts: DataFrame, ranks: str) -> DataFrame:
@@ -65,20 +62,6 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
             .where("docs <> 0"))
 
 
-def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` of the entries in ``wanted``, and a few others.
-
-    Each wanted entry sets one bit in bitmaps that every task gets.  About one
-    other row in 32 meets a set bit; more do if over 16 million entries are wanted."""
-    bitmaps = min(MOST_BITMAPS, wanted.count() * BITS_PER_ENTRY // BITMAP + 1)
-    place = F.pmod(F.xxhash64(*ENTRY), F.lit(bitmaps * BITMAP))
-    bits = (wanted.select(F.floor(place / BITMAP).alias("_bitmap"), (place % BITMAP).alias("_bit"))
-            .groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
-    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    return (rows.withColumns({"_bitmap": F.floor(place / BITMAP), "_bit": place % BITMAP}).join(F.broadcast(bits), "_bitmap")
-            .where(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*rows.columns))
-
-
 def _changes(docs: DataFrame, before: DataFrame, ranks: str) -> DataFrame:
     """Signed changes from the entries ``before`` to ``docs``.
 
@@ -92,7 +75,7 @@ def _changes(docs: DataFrame, before: DataFrame, ranks: str) -> DataFrame:
     if before.take(1):
         counts = now.groupBy(*ENTRY).agg(F.count("*").alias("rows"))
         new = tables.stored(counts.alias("n").join(before.alias("o"), same, "left_anti").select(*ENTRY), "new-entries")
-        fresh = token_counts(_likely(now, new), ranks).alias("n").join(new.alias("o"), same, "left_semi")
+        fresh = token_counts(tables.likely(now, new, ENTRY), ranks).alias("n").join(new.alias("o"), same, "left_semi")
         recounted = (before.alias("o").join(counts.alias("n"), same, "left")
                      .select("o.*", (F.coalesce("n.rows", F.lit(0)) - F.col("o.docs")).alias("change")).where("change <> 0")
                      .withColumns({"tokens": F.expr("tokens div docs * change"), "docs": F.col("change")}).drop("change"))

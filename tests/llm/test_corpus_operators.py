@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from barlake.llm import decontaminate, language, lines, mixing, neardup, pii, quality, sharding, tokens, toxicity
+from barlake.llm import decontaminate, language, lines, mixing, neardup, pii, quality, sharding, tables, tokens, toxicity
 from barlake.llm.decontaminate import contamination
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, shard string, node string"
@@ -371,11 +371,35 @@ def test_texts_are_tokenized_where_they_are_read(spark, tmp_path, capsys):
     assert moved and not [columns for columns in moved if re.search(r"\btext#", columns)]
 
 
-def test_the_filter_for_new_entries_keeps_them_all_and_few_others(spark):
-    rows = spark.range(40_000).selectExpr("string(id) as doc", "id as text_hash", "if(id % 3 = 0, null, 'a') as source", "'en' as lang", "'v' as version")
-    kept = {int(r.doc) for r in tokens._likely(rows, rows.where("text_hash % 10 = 7")).collect()}
+def test_the_filter_for_wanted_rows_keeps_them_all_and_few_others(spark):
+    rows, keys = spark.range(40_000).selectExpr("id", "if(id % 3 = 0, null, 'a') as source", "string(id) as text"), ["id", "source"]
+    kept = {r.id for r in tables.likely(rows, rows.where("id % 10 = 7"), keys).collect()}
     assert set(range(7, 40_000, 10)) <= kept and len(kept) < 4_000 + 36_000 / 20
-    assert tokens._likely(rows, rows.limit(0)).count() == 0
+    assert tables.likely(rows, rows.limit(0), keys).count() == 0
+
+
+def test_only_texts_that_may_link_travel(spark, monkeypatch, capsys):
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 80, 20)) for _ in range(60)]
+    stored, sent = tables.stored, []
+
+    def watched(df, name):
+        df.explain("formatted")
+        out = stored(df, name)
+        if name == "texts":
+            sent.append(out.count())
+        return out
+
+    monkeypatch.setattr(tables, "stored", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = neardup.near_duplicates(table(spark, [*texts, texts[7] + " more"])).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(60)} | {60: 7}
+    assert sent == [2, 0, 0]
+    assert not re.search(r"^\(\d+\) Exchange\nInput \[\d+\]: .*\btext#", capsys.readouterr().out, re.M)
 
 
 def test_empty_tables_give_empty_results(spark):
